@@ -59,10 +59,11 @@ def order_statistics(df: DataFrame, value: str, positions: DataFrame,
     `positions` holds *group, `pos` (long) and any labels; each output row adds `value`
     at that position. Values are counted with multiplicity; nulls are ignored.
     """
+    group = list(group)
     counted = running_totals(df.withColumn("_n", F.lit(1)), value, ["_n"], group)
+    counted = counted.select(*[F.col(g).alias(f"_g_{g}") for g in group], value, "_n", "below__n")
     # Each distinct value covers positions [below_n, below_n + n).
-    cond = [counted[g].eqNullSafe(positions[g]) for g in group]
-    cond += [positions["pos"] >= counted["below__n"],
-             positions["pos"] < counted["below__n"] + counted["_n"]]
+    cond = [F.col(f"_g_{g}").eqNullSafe(F.col(g)) for g in group]
+    cond += [F.col("pos") >= F.col("below__n"), F.col("pos") < F.col("below__n") + F.col("_n")]
     joined = counted.join(F.broadcast(positions), cond)
-    return joined.select(*[positions[c] for c in positions.columns], counted[value])
+    return joined.select(*positions.columns, value)

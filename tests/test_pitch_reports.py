@@ -36,3 +36,25 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, query, sql):
     assert_same(query(spark, sf_dir), sql, sf_dir)
+
+
+from plateline.plans import delivery_reports as dr  # noqa: E402
+from plateline.plans import registry_reports as rr  # noqa: E402
+
+MORE = [
+    (dr.duplicate_key_report, dr.DUPLICATE_KEY_REPORT_SQL),
+    (dr.null_key_quarantine, dr.NULL_KEY_QUARANTINE_SQL),
+    (dr.late_delivery_report, dr.LATE_DELIVERY_REPORT_SQL),
+    (dr.changed_keys_since, dr.CHANGED_KEYS_SINCE_SQL),
+    (rr.check_prod_model, rr.CHECK_PROD_MODEL_SQL),
+    (rr.current_model_aliases, rr.CURRENT_MODEL_ALIASES_SQL),
+    (rr.alias_history, rr.ALIAS_HISTORY_SQL),
+    (rr.prod_version_asof, rr.PROD_VERSION_ASOF_SQL),
+    (rr.best_trial, rr.BEST_TRIAL_SQL),
+    (rr.tuning_run_summary, rr.TUNING_RUN_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_delivery_and_registry_match_sql(spark, sf_dir, query, sql):
+    assert_same(query(spark, sf_dir), sql, sf_dir)
