@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 # One CSV cell, matched left to right: a quoted cell (quotes doubled inside), a quoted
 # cell left open at the end of a cut-off line, or a run of characters up to the next comma.
-_CELL_PATTERN = r'(?<=^|,)(?:"(?:[^"]|"")*"|"(?:[^"]|"")*$|[^,]*)'
+# Written as unrolled, possessive loops so that long quoted cells need no regex backtracking stack.
+_CELL_PATTERN = r'(?<=^|,)(?:"[^"]*+(?:""[^"]*+)*+"|"[^"]*+(?:""[^"]*+)*+$|[^,]*+)'
 
 # Accepted text of the typed casts.
 _INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
@@ -69,7 +70,7 @@ def parse_double(text: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """M/d/yyyy with a four-digit year and a real calendar day; else null."""
     four_digit_year = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-    return F.when(four_digit_year, F.try_to_date(text, F.lit(_DATE_FORMAT)))
+    return F.when(four_digit_year, F.try_to_date(text, _DATE_FORMAT))
 
 
 def _guarded_cast(text: Column, pattern: str, type_name: str) -> Column:
