@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline import config
-from plateline.config import BoostParams
+from plateline.config import BoostParams, SearchSpace
 from plateline.operators import explain, metrics, split, tuning
 from plateline.operators import model as mdl
 from plateline.operators.attributions import beeswarm_table, importance
@@ -131,7 +131,8 @@ def fit_strike_classifier(spark: SparkSession, data_dir: str, params: BoostParam
 
 
 def run_search(spark: SparkSession, prep: Prepared, store: ModelStore, model_name: str, n_trials: int,
-               seed: int, workspace: str, with_diagnostics: bool) -> tuple[list[tuning.Trial], int]:
+               seed: int, workspace: str, with_diagnostics: bool,
+               space: SearchSpace | None = None) -> tuple[list[tuning.Trial], int]:
     """The logged search: one parent run, one child run per trial."""
     runs_seen = store.runs().agg(F.max("run_id")).first()[0] or 0
     parent_id = int(runs_seen) + 1
@@ -144,7 +145,7 @@ def run_search(spark: SparkSession, prep: Prepared, store: ModelStore, model_nam
             m["diagnostics"] = diagnostics(model, prep, f"{workspace}/trials/{t.number}")
         return m
 
-    trials = tuning.search(evaluate_trial, n_trials, seed)
+    trials = tuning.search(evaluate_trial, n_trials, seed, space)
     rows = [(parent_id, None, "hpo", model_name, user, "FINISHED", started, None) + (None,) * 12]
     for t in trials:
         p = t.params
@@ -181,7 +182,8 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 30
 
 def train_and_register(spark: SparkSession, silver_df: DataFrame, store: ModelStore, workspace: str,
                        alias: str = config.CHALLENGER_ALIAS, model_name: str = config.DEFAULT_MODEL_NAME,
-                       n_trials: int = 30, seed: int = 42, with_diagnostics: bool = True) -> dict:
+                       n_trials: int = 30, seed: int = 42, with_diagnostics: bool = True,
+                       space: SearchSpace | None = None) -> dict:
     """Search, refit the best on the training split, save a version and point `alias` at it."""
     taken = modelling_set(silver_df)
     s = split.stratified_split(taken, KEY, LABEL, 0.25, seed).persist()
@@ -191,7 +193,8 @@ def train_and_register(spark: SparkSession, silver_df: DataFrame, store: ModelSt
     prep = Prepared(train, test, mdl.prepare_training(train, FEATURES, LABEL, medians_of(train)), n)
     s.unpersist()
     try:
-        trials, parent = run_search(spark, prep, store, model_name, n_trials, seed, workspace, with_diagnostics)
+        trials, parent = run_search(spark, prep, store, model_name, n_trials, seed, workspace, with_diagnostics,
+                                    space)
         top = tuning.best(trials)
         model, m = fit_and_score(prep, top.params, seed)
         if with_diagnostics:
