@@ -1,4 +1,4 @@
-"""Column expressions for labels, decisions and the fixed reference scorer."""
+"""Column expressions for labels, decisions and the fixed scorer."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ def _side_height(side: Column, height: Column) -> tuple[Column, Column]:
     return s, h
 
 
-def reference_score(side: Column, height: Column) -> Column:
+def fixed_score(side: Column, height: Column) -> Column:
     """A fixed strike scorer with known values, used to check evaluation code.
 
     With d = max(|side|/0.71, |height-2.5|), p = floor(1000/(1+d^4)+0.5)/1002 + 1/1002,
@@ -63,7 +63,7 @@ def reference_score(side: Column, height: Column) -> Column:
         + F.lit(1.0) / F.lit(1002.0)
 
 
-def reference_tree_attributions(side: Column, height: Column) -> tuple[Column, Column]:
+def fixed_tree_attributions(side: Column, height: Column) -> tuple[Column, Column]:
     """Attributions (log-odds) of a fixed two-split tree over side and height.
 
     The root splits on side <= 0 (leaf -1, cover 50); otherwise height <= 2.5 gives
@@ -77,4 +77,4 @@ def reference_tree_attributions(side: Column, height: Column) -> tuple[Column, C
     return side_attr.cast("double"), height_attr.cast("double")
 
 
-REFERENCE_TREE_BASE_VALUE = 0.5
+FIXED_TREE_BASE_VALUE = 0.5

@@ -1,6 +1,6 @@
-"""Evaluation and attribution reports of a fixed reference scorer over taken pitches.
+"""Evaluation and attribution reports of a fixed scorer over taken pitches.
 
-The reference scorer and two-split reference tree (see functions.scoring) have
+The fixed scorer and two-split fixed tree (see functions.scoring) have
 values known in closed form, so these reports check the metric, calibration
 and attribution code end to end on real silver data. The same operators serve
 trained models, which pass their probability column instead.
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline import config
-from plateline.functions.scoring import (REFERENCE_TREE_BASE_VALUE, actual_outcome, reference_score,
-                                         reference_tree_attributions, threshold_decision)
+from plateline.functions.scoring import (FIXED_TREE_BASE_VALUE, actual_outcome, fixed_score,
+                                         fixed_tree_attributions, threshold_decision)
 from plateline.operators import attributions as attr
 from plateline.operators import metrics
 from plateline.plans.pitch_reports import SILVER_CTE, silver, taken
@@ -21,7 +21,7 @@ from plateline.plans.pitch_reports import SILVER_CTE, silver, taken
 KEY = list(config.KEY)
 FEATURES = list(config.FEATURES)
 
-# The reference score p, as SQL over a row with plate_loc_side and plate_loc_height.
+# The fixed score p, as SQL over a row with plate_loc_side and plate_loc_height.
 SCORE_SQL = """(floor(1000.0 / (1.0 + pow(greatest(
     abs(coalesce(CASE WHEN isnan(plate_loc_side) THEN NULL ELSE plate_loc_side END, 0.0)) / 0.71,
     abs(coalesce(CASE WHEN isnan(plate_loc_height) THEN NULL ELSE plate_loc_height END, 2.5) - 2.5)), 4))
@@ -31,13 +31,13 @@ SCORED_CTE = f"{SILVER_CTE}, scored AS (SELECT *, {SCORE_SQL} AS p FROM taken)"
 
 
 def scored_taken(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Taken pitches with the reference score p."""
+    """Taken pitches with the fixed score p."""
     t = taken(spark, data_dir)
-    return t.withColumn("p", reference_score(F.col("plate_loc_side"), F.col("plate_loc_height")))
+    return t.withColumn("p", fixed_score(F.col("plate_loc_side"), F.col("plate_loc_height")))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact AUC of the reference score, ties counted half."""
+    """Exact AUC of the fixed score, ties counted half."""
     return metrics.roc_auc(scored_taken(spark, data_dir), "is_strike", "p")
 
 
@@ -51,12 +51,12 @@ FROM c"""
 
 
 def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC of the reference score from 10,000 equal-width score bins."""
+    """AUC of the fixed score from 10,000 equal-width score bins."""
     return metrics.binned_roc_auc(scored_taken(spark, data_dir), "is_strike", "p")
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean negative log-likelihood of the label under the reference score."""
+    """Mean negative log-likelihood of the label under the fixed score."""
     return scored_taken(spark, data_dir).agg(
         F.count(F.lit(1)).alias("rows"), metrics.log_loss_expr("is_strike", "p").alias("log_loss"))
 
@@ -66,7 +66,7 @@ SELECT CAST(count(*) AS BIGINT) AS rows, -avg(is_strike * ln(q) + (1 - is_strike
 
 
 def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean squared error of the reference score."""
+    """Mean squared error of the fixed score."""
     return scored_taken(spark, data_dir).agg(
         F.count(F.lit(1)).alias("rows"), metrics.brier_expr("is_strike", "p").alias("brier"))
 
@@ -76,7 +76,7 @@ SELECT CAST(count(*) AS BIGINT) AS rows, avg((p - is_strike) * (p - is_strike))
 
 
 def decision_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of taken pitches whose thresholded reference score matches the call."""
+    """Share of taken pitches whose thresholded fixed score matches the call."""
     return scored_taken(spark, data_dir).agg(
         F.count(F.lit(1)).alias("rows"), metrics.accuracy_expr("is_strike", "p").alias("accuracy"))
 
@@ -87,7 +87,7 @@ SELECT CAST(count(*) AS BIGINT) AS rows, avg(CASE WHEN (p >= 0.5)::INTEGER = is_
 
 
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-bin quantile reliability table of the reference score."""
+    """Ten-bin quantile reliability table of the fixed score."""
     return metrics.calibration_curve(scored_taken(spark, data_dir), "is_strike", "p", 10)
 
 
@@ -101,7 +101,7 @@ FROM b GROUP BY bin"""
 def gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, accuracy and mean probability over gold rows with a known call, to 3 decimals."""
     s = silver(spark, data_dir)
-    p = reference_score(F.col("plate_loc_side"), F.col("plate_loc_height"))
+    p = fixed_score(F.col("plate_loc_side"), F.col("plate_loc_height"))
     gold = s.select(p.alias("strike_probability"),
                     threshold_decision(p).alias("predicted_is_strike"),
                     actual_outcome(F.col("pitch_call")).alias("actual_is_strike"))
@@ -125,7 +125,7 @@ SELECT CAST(count(*) AS BIGINT) AS taken_pitches,
 
 
 def accuracy_by_pitch_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and mean reference score per tagged pitch type."""
+    """Accuracy and mean fixed score per tagged pitch type."""
     return scored_taken(spark, data_dir).groupBy("tagged_pitch_type").agg(
         F.count(F.lit(1)).alias("taken"),
         metrics.accuracy_expr("is_strike", "p").alias("accuracy"),
@@ -138,17 +138,17 @@ SELECT tagged_pitch_type, CAST(count(*) AS BIGINT) AS taken,
 FROM scored GROUP BY tagged_pitch_type"""
 
 
-def _reference_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fixed_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = taken(spark, data_dir)
-    side, height = reference_tree_attributions(F.col("plate_loc_side"), F.col("plate_loc_height"))
+    side, height = fixed_tree_attributions(F.col("plate_loc_side"), F.col("plate_loc_height"))
     return t.select(*KEY, *FEATURES,
-                    F.lit(REFERENCE_TREE_BASE_VALUE).alias("base_value"),
+                    F.lit(FIXED_TREE_BASE_VALUE).alias("base_value"),
                     side.alias("side_attribution"), height.alias("height_attribution"))
 
 
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per taken pitch: base value, side and height attributions of the reference tree, and output."""
-    a = _reference_attributions(spark, data_dir)
+    """Per taken pitch: base value, side and height attributions of the fixed tree, and output."""
+    a = _fixed_attributions(spark, data_dir)
     return a.select(*KEY, "base_value", "side_attribution", "height_attribution",
                     (F.col("base_value") + F.col("side_attribution") + F.col("height_attribution"))
                     .alias("output"))
@@ -170,9 +170,9 @@ SELECT {', '.join(KEY)}, base_value, side_attribution, height_attribution,
   base_value + side_attribution + height_attribution AS output FROM attributed"""
 
 
-def _reference_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per taken pitch and feature: value and attribution under the reference tree."""
-    a = _reference_attributions(spark, data_dir)
+def _fixed_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per taken pitch and feature: value and attribution under the fixed tree."""
+    a = _fixed_attributions(spark, data_dir)
     attr_cols = {f: F.lit(0.0) for f in FEATURES}
     attr_cols["plate_loc_side"] = F.col("side_attribution")
     attr_cols["plate_loc_height"] = F.col("height_attribution")
@@ -182,8 +182,8 @@ def _reference_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features ranked by mean absolute reference-tree attribution (6 decimals)."""
-    return attr.importance(_reference_long(spark, data_dir))
+    """Features ranked by mean absolute fixed-tree attribution (6 decimals)."""
+    return attr.importance(_fixed_long(spark, data_dir))
 
 
 ATTRIBUTION_IMPORTANCE_SQL = f"""WITH {ATTRIBUTED_CTE},
@@ -199,4 +199,4 @@ FROM i"""
 
 def attribution_beeswarm_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each taken pitch's attribution beside its feature value, with the feature's importance rank."""
-    return attr.beeswarm_table(_reference_long(spark, data_dir), KEY)
+    return attr.beeswarm_table(_fixed_long(spark, data_dir), KEY)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from plateline.plans import delivery_reports as dr
 from plateline.plans import evaluation as ev
 from plateline.plans import pitch_reports as pr
+from plateline.plans import registry_reports as rr
 from tests.compare import assert_same
 
 CASES = [
@@ -37,10 +39,6 @@ CASES = [
 def test_matches_sql(spark, sf_dir, query, sql):
     assert_same(query(spark, sf_dir), sql, sf_dir)
 
-
-from plateline.plans import delivery_reports as dr  # noqa: E402
-from plateline.plans import registry_reports as rr  # noqa: E402
-
 MORE = [
     (dr.duplicate_key_report, dr.DUPLICATE_KEY_REPORT_SQL),
     (dr.null_key_quarantine, dr.NULL_KEY_QUARANTINE_SQL),
