@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateline.config import BoostParams
+from plateline.operators.regularize import shrink_leaves
+from plateline.session import new_workspace
 
 LABEL_D = "_label"
 WEIGHT = "_weight"
@@ -107,12 +109,23 @@ def prepare_training(train: DataFrame, features: Sequence[str], label: str,
     return TrainingInput(frame, tuple(features), medians, spw, neg + pos * spw)
 
 
-def fit(ti: TrainingInput, params: BoostParams, seed: int = 42) -> PipelineModel:
-    """Fit imputation, assembly and boosted trees as one pipeline."""
+def fit(ti: TrainingInput, params: BoostParams, seed: int = 42, scratch: str | None = None) -> PipelineModel:
+    """Fit imputation, assembly and boosted trees as one pipeline.
+
+    A positive reg_lambda then shrinks every leaf by H / (H + reg_lambda) (see
+    operators.regularize); the result is again a plain saved-and-loadable pipeline.
+    """
     stages = [SQLTransformer(statement=impute_statement(ti.features, ti.medians)),
               VectorAssembler(inputCols=input_columns(ti.features), outputCol=FEATURE_VECTOR),
               classifier(params, ti.total_weight, seed)]
-    return Pipeline(stages=stages).fit(ti.frame)
+    model = Pipeline(stages=stages).fit(ti.frame)
+    if params.reg_lambda > 0:
+        spark = ti.frame.sparkSession
+        vectors = model.stages[1].transform(model.stages[0].transform(ti.frame))
+        gbt = shrink_leaves(spark, model.stages[2], vectors, FEATURE_VECTOR, WEIGHT, params.reg_lambda,
+                            scratch or f"{new_workspace(spark, 'l2')}/booster")
+        model = PipelineModel(stages=[model.stages[0], model.stages[1], gbt])
+    return model
 
 
 def predict_probability(model: PipelineModel, df: DataFrame, out: str = "strike_probability") -> DataFrame:

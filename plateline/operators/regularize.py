@@ -1,0 +1,115 @@
+"""L2 leaf regularisation (reg_lambda) for MLlib boosted trees.
+
+MLlib fits each tree's leaves without a penalty. With an L2 penalty lambda on
+leaf weights, a Newton leaf value becomes -G / (H + lambda) instead of -G / H:
+the penalty scales each leaf by H / (H + lambda), where H is the leaf's
+Hessian mass of the log loss (sum of w * p * (1 - p) over its training rows).
+This module measures H for every leaf at the margins each tree was fitted at,
+in one distributed pass over the training rows, and shrinks the saved leaves.
+Leaves with little Hessian mass shrink most, which is the penalty's purpose.
+
+Only per-leaf sums (trees x leaves numbers) reach the driver.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def tree_tables(nodes: pd.DataFrame) -> list[dict]:
+    """Per tree, arrays indexed by node id: feature, threshold, children, value, leaf flag."""
+    out = []
+    for tid, g in nodes.groupby("treeID", sort=True):
+        n = int(g["id"].max()) + 1
+        feat = np.zeros(n, dtype=np.int64)
+        thr = np.zeros(n)
+        left = np.full(n, -1, dtype=np.int64)
+        right = np.full(n, -1, dtype=np.int64)
+        value = np.zeros(n)
+        for r in g.itertuples(index=False):
+            i = int(r.id)
+            value[i] = float(r.prediction)
+            left[i], right[i] = int(r.leftChild), int(r.rightChild)
+            if left[i] >= 0:
+                feat[i] = int(r.split["featureIndex"])
+                thr[i] = float(r.split["leftCategoriesOrThreshold"][0])
+        out.append({"tree": int(tid), "feat": feat, "thr": thr, "left": left, "right": right,
+                    "value": value, "leaf": left < 0})
+    return out
+
+
+def leaf_of(x: np.ndarray, t: dict) -> np.ndarray:
+    """Leaf id reached by each row (MLlib sends value <= threshold left)."""
+    idx = np.zeros(x.shape[0], dtype=np.int64)
+    rows = np.arange(x.shape[0])
+    while True:
+        inner = ~t["leaf"][idx]
+        if not inner.any():
+            return idx
+        go_left = x[rows, t["feat"][idx]] <= t["thr"][idx]
+        nxt = np.where(go_left, t["left"][idx], t["right"][idx])
+        idx = np.where(inner, nxt, idx)
+
+
+def leaf_hessians(frame: DataFrame, vector_col: str, weight_col: str, trees: list[dict],
+                  tree_weights: list[float]) -> pd.DataFrame:
+    """Sum of w * p * (1 - p) per (tree, leaf), p taken at the margin before that tree."""
+    spark = frame.sparkSession
+    bt = spark.sparkContext.broadcast((trees, list(tree_weights)))
+    arr = frame.select(vector_to_array(F.col(vector_col)).alias("_x"), F.col(weight_col).alias("_w"))
+
+    def per_batch(batches):
+        ts, ws = bt.value
+        sums = [np.zeros(len(t["value"])) for t in ts]
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["_x"].to_numpy()).astype(np.float64)
+            w = pdf["_w"].to_numpy(dtype=np.float64)
+            f = np.zeros(x.shape[0])
+            for k, t in enumerate(ts):
+                leaf = leaf_of(x, t)
+                p = 1.0 / (1.0 + np.exp(-2.0 * f))
+                sums[k] += np.bincount(leaf, weights=w * p * (1.0 - p), minlength=len(t["value"]))
+                f += ws[k] * t["value"][leaf]
+        rows = [(t["tree"], i, float(s[i])) for t, s in zip(ts, sums) for i in np.nonzero(s)[0]]
+        yield pd.DataFrame(rows, columns=["treeID", "id", "h"])
+
+    h = arr.mapInPandas(per_batch, "treeID int, id int, h double")
+    return h.groupBy("treeID", "id").agg(F.sum("h").alias("h")).toPandas()
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def shrink_leaves(spark: SparkSession, gbt: GBTClassificationModel, frame: DataFrame, vector_col: str,
+                  weight_col: str, reg_lambda: float, scratch: str) -> GBTClassificationModel:
+    """A copy of `gbt` whose leaves are scaled by H / (H + reg_lambda)."""
+    gbt.write().overwrite().save(scratch)
+    data = spark.read.parquet(f"{scratch}/data")
+    nodes = data.select("treeID", "nodeData.*").toPandas()
+    trees = tree_tables(nodes)
+    h = leaf_hessians(frame, vector_col, weight_col, trees, list(gbt.treeWeights))
+    h["scale"] = h["h"] / (h["h"] + float(reg_lambda))
+    scales = spark.createDataFrame(h[["treeID", "id", "scale"]]).toDF("_tid", "_id", "scale")
+    leaf = F.col("nodeData.leftChild") < 0
+    new_pred = F.when(leaf, F.col("nodeData.prediction") * F.coalesce(F.col("scale"), F.lit(1.0))) \
+        .otherwise(F.col("nodeData.prediction"))
+    shrunk = (data.join(F.broadcast(scales), (F.col("treeID") == F.col("_tid"))
+                        & (F.col("nodeData.id") == F.col("_id")), "left")
+              .select("treeID", F.col("nodeData").withField("prediction", new_pred).alias("nodeData")))
+    staged = f"{scratch}/data_shrunk"
+    shrunk.write.mode("overwrite").parquet(staged)
+    old, fs = _fs(spark, f"{scratch}/data")
+    new, _ = _fs(spark, staged)
+    fs.delete(old, True)
+    fs.rename(new, old)
+    return GBTClassificationModel.load(scratch)

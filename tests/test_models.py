@@ -133,3 +133,16 @@ def test_model_attributions_add_up_to_log_odds(spark, scratch_dir):
     again = mdl.predict_probability(PipelineModel.load(f"{scratch_dir}/m"), df).select("batter_id", "strike_probability")
     a = {r[0]: r[1] for r in prob.collect()}
     assert all(abs(a[r[0]] - r[1]) < 1e-12 for r in again.collect())
+
+
+def test_reg_lambda_shrinks_leaves(spark):
+    df = _pitches(spark, 500)
+    ti = mdl.prepare_training(df, ["side", "height"], "y", {"side": 0.0, "height": 2.5})
+
+    def spread(lam):
+        m = mdl.fit(ti, BoostParams(n_estimators=6, max_depth=3, reg_lambda=lam), 42)
+        p = mdl.predict_probability(m, df).select(F.abs(F.col("strike_probability") - 0.5).alias("d"))
+        return p.agg(F.avg("d")).first()[0]
+
+    none, light, heavy = spread(0.0), spread(1.0), spread(200.0)
+    assert heavy < light <= none + 1e-12
