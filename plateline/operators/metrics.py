@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateline.operators.ranks import order_statistics, running_totals
+from plateline.operators.ranks import distinct_counts, order_statistics, running_totals
 
 LOG_LOSS_EPS = 1e-15
 
@@ -18,7 +18,7 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     w = (df.select(F.col(score).alias("_s"),
                    F.col(label).cast("long").alias("_pos"),
                    (F.lit(1) - F.col(label)).cast("long").alias("_neg")))
-    rt = running_totals(w, "_s", ["_pos", "_neg"])
+    rt = running_totals(distinct_counts(w, "_s", ["_pos", "_neg"]), "_s", ["_pos", "_neg"], reduced=True)
     agg = rt.agg(
         F.sum(F.col("_pos") * (F.col("below__neg") + F.col("_neg") / 2.0)).alias("_num"),
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
@@ -86,17 +86,20 @@ def calibration_curve(df: DataFrame, label: str, score: str, n_bins: int = 10) -
 
     Edges are the k/n_bins quantiles, linearly interpolated at position k(n-1)/n_bins of
     the sorted scores. A row's bin is the number of edges strictly below its score,
-    so tied scores share a bin. Empty bins are left out.
+    so tied scores share a bin. Empty bins are left out. Everything is computed from
+    one table of distinct scores with their counts and positives.
     """
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
+    dc = distinct_counts(df.select(F.col(score).alias("_s"), F.lit(1).alias("_n"),
+                                   F.col(label).cast("long").alias("_y")), "_s", ["_n", "_y"])
+    n = dc.agg(F.sum("_n").alias("_total"))
     ks = df.sparkSession.range(1, n_bins).select(F.col("id").cast("int").alias("_k"))
     pos = ks.crossJoin(n).select(
-        "_k", (F.col("_k") * (F.col("_n") - 1) / F.lit(float(n_bins))).alias("_at"))
+        "_k", (F.col("_k") * (F.col("_total") - 1) / F.lit(float(n_bins))).alias("_at"))
     pos = pos.select("_k", "_at", F.floor("_at").cast("long").alias("_lo"),
                      F.ceil("_at").cast("long").alias("_hi"))
     lo = pos.select("_k", "_at", F.col("_lo").alias("pos"), F.lit("lo").alias("_end"))
     hi = pos.select("_k", "_at", F.col("_hi").alias("pos"), F.lit("hi").alias("_end"))
-    values = order_statistics(df.select(F.col(score).alias("_s")), "_s", lo.unionByName(hi))
+    values = order_statistics(dc.select("_s", "_n"), "_s", lo.unionByName(hi), count_col="_n")
     edges = (values.groupBy("_k", "_at")
              .agg(F.max(F.when(F.col("_end") == "lo", F.col("_s"))).alias("_vlo"),
                   F.max(F.when(F.col("_end") == "hi", F.col("_s"))).alias("_vhi"),
@@ -104,9 +107,9 @@ def calibration_curve(df: DataFrame, label: str, score: str, n_bins: int = 10) -
              .select((F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_at") - F.col("_plo")))
                      .alias("_edge")))
     edge_list = edges.agg(F.collect_list("_edge").alias("_edges"))
-    binned = df.crossJoin(F.broadcast(edge_list)).withColumn(
-        "bin", F.size(F.filter("_edges", lambda e: e < F.col(score))).cast("int"))
+    binned = dc.crossJoin(F.broadcast(edge_list)).withColumn(
+        "bin", F.size(F.filter("_edges", lambda e: e < F.col("_s"))).cast("int"))
     return binned.groupBy("bin").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(score).alias("mean_predicted"),
-        F.avg(F.col(label).cast("double")).alias("observed_rate"))
+        F.sum("_n").alias("rows"),
+        (F.sum(F.col("_s") * F.col("_n")) / F.sum("_n")).alias("mean_predicted"),
+        (F.sum("_y") / F.sum("_n")).alias("observed_rate"))

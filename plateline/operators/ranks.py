@@ -14,29 +14,57 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plateline.session import checkpoint_root
+
 DEFAULT_BUCKETS = 64
 
 
+def distinct_counts(df: DataFrame, value: str, weights: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """Distinct (group, value) rows with summed weights, computed once and checkpointed.
+
+    Every later step (counts, bucket edges, bucket totals, positions) reads this
+    reduced table instead of recomputing the input. Null values are ignored.
+    """
+    checkpoint_root(df.sparkSession)
+    sums = [F.sum(w).alias(w) for w in weights]
+    reduced = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(*sums)
+    return _materialise(reduced)
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Compute `df` once (cached while it is written) and cut its lineage with a checkpoint."""
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def running_totals(df: DataFrame, value: str, weights: Sequence[str],
-                   group: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   group: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+                   reduced: bool = False) -> DataFrame:
     """Per distinct (group, value): the summed weights, and the sums over strictly smaller values.
 
     Returns columns: *group, value, each weight w, and `below_<w>` for each weight.
     `df` must hold `group`, `value` and the weight columns; null values are ignored.
+    With `reduced`, `df` already holds one row per distinct (group, value).
     """
     group = list(group)
-    sums = [F.sum(w).alias(w) for w in weights]
-    distinct = (df.where(F.col(value).isNotNull())
-                .groupBy(*group, value).agg(*sums))
+    checkpoint_root(df.sparkSession)
+    if reduced:
+        base = df.persist()
+    else:
+        sums = [F.sum(w).alias(w) for w in weights]
+        base = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(*sums).persist()
 
     # Approximate bucket edges per group: a bounded sketch, one small row per group.
     probs = [i / buckets for i in range(1, buckets)]
-    edges = distinct.groupBy(*group).agg(
-        F.percentile_approx(value, probs, 10 * buckets).alias("_edges"))
-    bucketed = (distinct.join(F.broadcast(edges), group, "left") if group
-                else distinct.crossJoin(F.broadcast(edges)))
+    edges = base.groupBy(*group).agg(F.percentile_approx(value, probs, 10 * buckets).alias("_edges"))
+    bucketed = (base.join(F.broadcast(edges), group, "left") if group
+                else base.crossJoin(F.broadcast(edges)))
     bucketed = bucketed.withColumn(
         "_bucket", F.size(F.filter("_edges", lambda e: e < F.col(value)))).drop("_edges")
+    bucketed = bucketed.checkpoint(eager=True)
+    base.unpersist()
 
     totals = bucketed.groupBy(*group, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -53,14 +81,18 @@ def running_totals(df: DataFrame, value: str, weights: Sequence[str],
 
 
 def order_statistics(df: DataFrame, value: str, positions: DataFrame,
-                     group: Sequence[str] = ()) -> DataFrame:
+                     group: Sequence[str] = (), count_col: str | None = None) -> DataFrame:
     """Values at 0-based ascending positions.
 
     `positions` holds *group, `pos` (long) and any labels; each output row adds `value`
-    at that position. Values are counted with multiplicity; nulls are ignored.
+    at that position. Values are counted with multiplicity (`count_col` when `df` is
+    already one row per distinct value with its count); nulls are ignored.
     """
     group = list(group)
-    counted = running_totals(df.withColumn("_n", F.lit(1)), value, ["_n"], group)
+    if count_col is None:
+        counted = running_totals(df.withColumn("_n", F.lit(1)), value, ["_n"], group)
+    else:
+        counted = running_totals(df.withColumnRenamed(count_col, "_n"), value, ["_n"], group, reduced=True)
     counted = counted.select(*[F.col(g).alias(f"_g_{g}") for g in group], value, "_n", "below__n")
     # Each distinct value covers positions [below_n, below_n + n).
     cond = [F.col(f"_g_{g}").eqNullSafe(F.col(g)) for g in group]

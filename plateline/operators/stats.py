@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateline.functions.scoring import no_nan
-from plateline.operators.ranks import order_statistics
+from plateline.operators.ranks import distinct_counts, order_statistics
 
 
 def long_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -35,26 +35,26 @@ def exact_medians(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Exact median per feature over values that are neither null nor NaN.
 
     The middle value, or the mean of the two middle values for an even count; null
-    when there are none. Columns: feature, median, non_missing. Distributed through
-    running counts, never through one task's buffer of all values.
+    when there are none. Columns: feature, median, non_missing. The input is read
+    once and reduced to distinct values with counts; ranks come from distributed
+    running counts over that table, never from one task's buffer of all values.
     """
     long = long_features(df.select(*features), features).select(
-        "feature", no_nan(F.col("value")).alias("value"))
-    counts = long.groupBy("feature").agg(F.count("value").alias("non_missing"))
+        "feature", no_nan(F.col("value")).alias("value"), F.lit(1).alias("_n"))
+    dc = distinct_counts(long, "value", ["_n"], ["feature"])
+    counts = dc.groupBy("feature").agg(F.sum("_n").cast("long").alias("non_missing"))
     spark = df.sparkSession
     names = spark.createDataFrame([(f,) for f in features], "feature string")
     counts = names.join(counts, "feature", "left").fillna(0, ["non_missing"])
-    lo = counts.where("non_missing > 0").select(
-        "feature", ((F.col("non_missing") - 1) / 2).cast("long").alias("pos"))
-    hi = counts.where("non_missing > 0").select(
-        "feature", (F.col("non_missing") / 2).cast("long").alias("pos"))
-    values = order_statistics(long, "value", lo.unionByName(hi).distinct(), ["feature"])
-    # lo and hi coincide for an odd count; the distinct position then counts once.
-    mids = (values.join(lo.withColumnRenamed("pos", "_lo"), "feature")
-            .join(hi.withColumnRenamed("pos", "_hi"), "feature")
-            .groupBy("feature").agg(
-                F.max(F.when(F.col("pos") == F.col("_lo"), F.col("value"))).alias("_vlo"),
-                F.max(F.when(F.col("pos") == F.col("_hi"), F.col("value"))).alias("_vhi")))
+    mid = counts.where("non_missing > 0").select(
+        "feature", ((F.col("non_missing") - 1) / 2).cast("long").alias("_lo"),
+        (F.col("non_missing") / 2).cast("long").alias("_hi"))
+    pos = (mid.select("feature", F.col("_lo").alias("pos"))
+           .unionByName(mid.select("feature", F.col("_hi").alias("pos"))).distinct())
+    values = order_statistics(dc, "value", pos, ["feature"], count_col="_n")
+    mids = (values.join(mid, "feature").groupBy("feature").agg(
+        F.max(F.when(F.col("pos") == F.col("_lo"), F.col("value"))).alias("_vlo"),
+        F.max(F.when(F.col("pos") == F.col("_hi"), F.col("value"))).alias("_vhi")))
     med = mids.select("feature", ((F.col("_vlo") + F.col("_vhi")) / 2.0).alias("median"))
     return counts.join(med, "feature", "left").select("feature", "median", "non_missing")
 
