@@ -57,9 +57,10 @@ def version_as_of(rows: DataFrame, time_col: str, events: DataFrame, model_name:
     ev = events.where((F.col("model_name") == model_name) & (F.col("alias") == alias))
     intervals = alias_history(ev).where(
         F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    last_seen = rows.agg(F.max(time_col).alias("_t"))
-    end = F.coalesce(F.col("valid_to"), F.greatest(F.col("_t"), F.col("valid_from")))
-    days = (intervals.crossJoin(last_seen)
+    last_seen = rows.agg(F.max(time_col)).first()[0]
+    open_end = F.lit(last_seen).cast("timestamp") if last_seen is not None else F.col("valid_from")
+    end = F.coalesce(F.col("valid_to"), F.greatest(open_end, F.col("valid_from")))
+    days = (intervals
             .select("version", "valid_from", "valid_to",
                     F.explode(F.sequence(F.to_date("valid_from"), F.to_date(end))).alias("_day")))
     n = days.count()
