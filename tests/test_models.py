@@ -146,3 +146,24 @@ def test_reg_lambda_shrinks_leaves(spark):
 
     none, light, heavy = spread(0.0), spread(1.0), spread(200.0)
     assert heavy < light <= none + 1e-12
+
+
+def test_search_is_seeded_and_in_range():
+    from plateline.config import SearchSpace
+    from plateline.operators import tuning
+
+    def score(t):
+        p = t.params
+        # a made-up smooth objective so the test needs no Spark job
+        return {"test_auc": 1.0 - abs(p.max_depth - 5) / 10 - abs(math.log(p.learning_rate / 0.1)) / 10}
+
+    space = SearchSpace()
+    a = tuning.search(score, 30, 42, space, concurrency=4)
+    b = tuning.search(score, 30, 42, space, concurrency=4)
+    assert [t.params for t in a] == [t.params for t in b]
+    assert len(a) == 30 and all(t.status == "FINISHED" for t in a)
+    for t in a:
+        for name, v in t.params.as_dict().items():
+            lo, hi = getattr(space, name)
+            assert lo <= v <= hi
+    assert tuning.best(a).metrics["test_auc"] >= max(t.metrics["test_auc"] for t in a[:10])
