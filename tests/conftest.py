@@ -42,6 +42,11 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="plateline-run-")

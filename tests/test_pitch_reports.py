@@ -35,10 +35,6 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf_dir, query, sql):
-    assert_same(query(spark, sf_dir), sql, sf_dir)
-
 MORE = [
     (dr.duplicate_key_report, dr.DUPLICATE_KEY_REPORT_SQL),
     (dr.null_key_quarantine, dr.NULL_KEY_QUARANTINE_SQL),
@@ -53,6 +49,17 @@ MORE = [
 ]
 
 
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, sf_dir, query, sql):
+    assert_same(query(spark, sf_dir), sql, sf_dir)
+
+
+@pytest.mark.parametrize("query,sql", CASES + MORE, ids=[c[0].__name__ for c in CASES + MORE])
+def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
+    assert_same(query(spark, odd_dir), sql, odd_dir)
+
+
+
 @pytest.mark.parametrize("query,sql", MORE, ids=[c[0].__name__ for c in MORE])
 def test_delivery_and_registry_match_sql(spark, sf_dir, query, sql):
     assert_same(query(spark, sf_dir), sql, sf_dir)
