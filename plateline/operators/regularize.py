@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateline.session import ship_package
+
 
 def tree_tables(nodes: pd.DataFrame) -> list[dict]:
     """Per tree, arrays indexed by node id: feature, threshold, children, value, leaf flag."""
@@ -60,6 +62,7 @@ def leaf_hessians(frame: DataFrame, vector_col: str, weight_col: str, trees: lis
                   tree_weights: list[float]) -> pd.DataFrame:
     """Sum of w * p * (1 - p) per (tree, leaf), p taken at the margin before that tree."""
     spark = frame.sparkSession
+    ship_package(spark)
     bt = spark.sparkContext.broadcast((trees, list(tree_weights)))
     arr = frame.select(vector_to_array(F.col(vector_col)).alias("_x"), F.col(weight_col).alias("_w"))
 
