@@ -23,7 +23,7 @@ from plateline.operators.attributions import beeswarm_table, importance
 from plateline.operators.silver import modelling_set
 from plateline.operators.stats import exact_medians
 from plateline.operators.store import ModelStore
-from plateline.plans.pitch_reports import silver
+from plateline.plans.pitch_reports import SILVER_CTE, silver
 from plateline.session import new_workspace
 
 KEY = list(config.KEY)
@@ -47,6 +47,22 @@ def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.class_weight_summary(split_taken(spark, data_dir), LABEL)
 
 
+CLASS_WEIGHT_SQL = f"""WITH {SILVER_CTE},
+c AS (SELECT CAST(count(*) FILTER (WHERE is_strike = 1) AS BIGINT) AS p,
+             CAST(count(*) FILTER (WHERE is_strike = 0) AS BIGINT) AS q, CAST(count(*) AS BIGINT) AS n FROM taken),
+t AS (SELECT *, n - CAST(ceil(n / 4.0) AS BIGINT) AS n_train FROM c WHERE n > 0),
+f AS (SELECT *, (p * n_train) // n AS tp, (q * n_train) // n AS tq, (p * n_train) % n AS rp, (q * n_train) % n AS rq
+      FROM t),
+g AS (SELECT *, n_train - tp - tq AS extra FROM f),
+h AS (SELECT n_train, n - n_train AS n_test,
+        tp + CASE WHEN extra > 0 AND rp >= rq THEN 1 ELSE 0 END
+           + CASE WHEN extra > 1 THEN 1 ELSE 0 END AS pos,
+        tq + CASE WHEN extra > 0 AND rp < rq THEN 1 ELSE 0 END
+           + CASE WHEN extra > 1 THEN 1 ELSE 0 END AS neg FROM g)
+SELECT n_train AS train_rows, n_test AS test_rows, pos AS train_positives, neg AS train_negatives,
+  CASE WHEN pos > 0 THEN neg / pos END AS scale_pos_weight FROM h"""
+
+
 def medians_of(df: DataFrame) -> dict[str, float]:
     """Exact feature medians (19 numbers) as a dict; a feature with no values gets 0."""
     return {r["feature"]: (0.0 if r["median"] is None else float(r["median"]))
@@ -59,6 +75,16 @@ def location_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.location_grid(medians_of(taken), FEATURES, spark, 60)
 
 
+LOCATION_GRID_SQL = f"""WITH {SILVER_CTE},
+med AS (SELECT {', '.join(f'median({f}) FILTER (WHERE NOT isnan({f})) AS {f}' for f in FEATURES)} FROM taken),
+g AS (SELECT a.i, b.j FROM range(60) a(i), range(60) b(j))
+SELECT CAST(g.i AS INTEGER) AS i, CAST(g.j AS INTEGER) AS j, {', '.join(
+    '0.5 + 4.0 * g.j / 59.0 AS plate_loc_height' if f == 'plate_loc_height' else
+    '-2.0 + 4.0 * g.i / 59.0 AS plate_loc_side' if f == 'plate_loc_side' else
+    f'coalesce(med.{f}, 0.0) AS {f}' for f in FEATURES)}
+FROM g, med"""
+
+
 @dataclass
 class Prepared:
     """Cached splits and the weighted training input of one modelling run."""

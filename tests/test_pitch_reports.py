@@ -6,6 +6,7 @@ import pytest
 
 from plateline.plans import delivery_reports as dr
 from plateline.plans import evaluation as ev
+from plateline.plans import model_jobs as mj
 from plateline.plans import pitch_reports as pr
 from plateline.plans import registry_reports as rr
 from tests.compare import assert_same
@@ -46,6 +47,8 @@ MORE = [
     (rr.prod_version_asof, rr.PROD_VERSION_ASOF_SQL),
     (rr.best_trial, rr.BEST_TRIAL_SQL),
     (rr.tuning_run_summary, rr.TUNING_RUN_SUMMARY_SQL),
+    (mj.class_weight, mj.CLASS_WEIGHT_SQL),
+    (mj.location_grid, mj.LOCATION_GRID_SQL),
 ]
 
 
