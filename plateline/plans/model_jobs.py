@@ -19,7 +19,7 @@ from plateline import config
 from plateline.config import BoostParams, SearchSpace
 from plateline.operators import explain, metrics, split, tuning
 from plateline.operators import model as mdl
-from plateline.operators.attributions import beeswarm_table, importance
+from plateline.operators.attributions import importance
 from plateline.operators.silver import modelling_set
 from plateline.operators.stats import exact_medians
 from plateline.operators.store import ModelStore
@@ -29,7 +29,6 @@ from plateline.session import new_workspace
 KEY = list(config.KEY)
 FEATURES = list(config.FEATURES)
 LABEL = config.LABEL
-PARAM_NAMES = list(BoostParams().as_dict())
 
 
 def split_taken(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -282,15 +281,6 @@ def strike_zone_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def attribution_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Importance ranking and beeswarm table of the fixed-parameter model over test pitches."""
-    shap = shapley_attributions(spark, data_dir)
-    values = split_taken(spark, data_dir).where("in_test").select(*KEY, *FEATURES)
-    long = values.unpivot(KEY, FEATURES, "feature", "feature_value")
-    joined = shap.join(long, [*KEY, "feature"])
-    return importance(joined), beeswarm_table(joined, KEY)
-
-
 def save_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save as a new version with signature and 5 example rows, point challenger at it."""
     ws = new_workspace(spark, "save")

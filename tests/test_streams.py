@@ -53,7 +53,7 @@ def test_bronze_silver_gold_runs(spark):
     _write(f"{landing}/b/g2.csv", REORDERED, [_pitch(3, "InPlay", **notes)], crlf=True,
            tail=_row(REORDERED, _pitch(4, "BallinDirt")) + ",overflow\r\n")
     first = flow.ingest(spark, cfg, landing)
-    assert first == {"bronze_rows": 4, "silver_rows": 4}
+    assert first == {"bronze_rows": 4, "malformed_rows": 1, "silver_rows": 4}
 
     bronze = spark.read.parquet(cfg.bronze)
     by_no = {r["data"]["PitchNo"]: r for r in bronze.collect()}
@@ -71,7 +71,7 @@ def test_bronze_silver_gold_runs(spark):
     _write(f"{landing}/a/g1_verified.csv", STANDARD,
            [_pitch(1, "BallCalled"), _pitch(2, "BallCalled", side="")])
     second = flow.ingest(spark, cfg, landing)
-    assert second == {"bronze_rows": 6, "silver_rows": 4}
+    assert second == {"bronze_rows": 6, "malformed_rows": 1, "silver_rows": 4}
     s = {r["pitch_no"]: r for r in stages.silver_table(spark, cfg.silver).collect()}
     assert s[1]["pitch_call"] == "BallCalled"
     assert s[2]["plate_loc_side"] is None
