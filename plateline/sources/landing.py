@@ -20,8 +20,13 @@ from plateline.functions.cells import bind_cells, split_cells, split_header, typ
 
 
 def dedupe_lines(lines: DataFrame, file_col: str = "file_id") -> DataFrame:
-    """One row per (file, line_no): a line position holds one line."""
-    return lines.dropDuplicates([file_col, "line_no"])
+    """One row per (file, line_no): a line position holds one line.
+
+    Lines are hash-partitioned by file first; the de-duplication and the join of
+    lines to their file's header then reuse that partitioning, so parsing runs in
+    parallel however few input splits there are, with no further exchange.
+    """
+    return lines.repartition(file_col).dropDuplicates([file_col, "line_no"])
 
 
 def headers(lines: DataFrame, file_col: str = "file_id") -> DataFrame:
@@ -36,13 +41,17 @@ def header_positions(lines: DataFrame, file_col: str = "file_id") -> DataFrame:
         file_col, (F.col("_pos") + 1).cast("int").alias("position"), "column_name")
 
 
-def data_lines(lines: DataFrame, file_col: str = "file_id") -> DataFrame:
-    """Data lines joined to their file's header: adds header, cells and data (map).
+def data_lines(lines: DataFrame, file_col: str = "file_id",
+               fields: Sequence[tuple[str, str, str]] = config.TYPED_FIELDS) -> DataFrame:
+    """Data lines joined to their file's header: adds header, cells, data (map) and positions.
 
     The header side has one row per file; the join co-partitions both sides on
-    the file, so a file's lines meet its header in one task.
+    the file, so a file's lines meet its header in one task. `positions` holds,
+    per typed field, its 1-based column in this file's header (0 when absent).
     """
-    h = headers(lines, file_col)
+    names = F.array(*[F.lit(csv_name) for csv_name, _, _ in fields])
+    h = headers(lines, file_col).withColumn(
+        "positions", F.transform(names, lambda n: F.array_position(F.col("header"), n)))
     body = lines.where(F.col("line_no") >= 1).withColumn("cells", split_cells(F.col("line")))
     return body.join(h, file_col, "inner").withColumn("data", bind_cells(F.col("header"), F.col("cells")))
 
@@ -52,9 +61,39 @@ def typed_columns(data: Column, fields: Sequence[tuple[str, str, str]] = config.
     return [typed_value(data[csv_name], type_name).alias(name) for csv_name, name, type_name in fields]
 
 
-def cast_records(df: DataFrame, keep: Sequence[str] = (), data_col: str = "data") -> DataFrame:
-    """Typed fields of each record: *keep, then the 56 silver fields in silver order."""
-    return df.select(*keep, *typed_columns(F.col(data_col)))
+def cast_records(df: DataFrame, keep: Sequence = (), data_col: str = "data",
+                 fields: Sequence[tuple[str, str, str]] = config.TYPED_FIELDS) -> DataFrame:
+    """Typed fields of each record map: *keep, then the 56 silver fields in silver order.
+
+    Cells are pulled out in one projection and cast in the next, which keeps each
+    generated method small enough for whole-stage code generation.
+    """
+    keep_cols = [F.col(c) if isinstance(c, str) else c for c in keep]
+    raw = df.select(*keep_cols, *[F.col(data_col)[csv].alias(f"_cell{k}") for k, (csv, _, _) in enumerate(fields)])
+    kept = [c for c in raw.columns if not c.startswith("_cell")]
+    return raw.select(*kept, *[typed_value(F.col(f"_cell{k}"), t).alias(name)
+                               for k, (_, name, t) in enumerate(fields)])
+
+
+def cell_of(cells: Column, positions: Column, k: int) -> Column:
+    """The k-th typed field's cell (0-based k) through the file's header positions; empty is null."""
+    pos = positions[k]
+    return F.when(pos > 0, F.nullif(F.try_element_at(cells, pos.cast("int")), F.lit("")))
+
+
+def cast_cells(df: DataFrame, keep: Sequence = (),
+               fields: Sequence[tuple[str, str, str]] = config.TYPED_FIELDS) -> DataFrame:
+    """Like cast_records, but reads cells by header position instead of by map lookup.
+
+    Cells are pulled out in one projection and cast in the next, which keeps each
+    generated method small enough for whole-stage code generation.
+    """
+    cells, pos = F.col("cells"), F.col("positions")
+    keep_cols = [F.col(c) if isinstance(c, str) else c for c in keep]
+    raw = df.select(*keep_cols, *[cell_of(cells, pos, k).alias(f"_cell{k}") for k in range(len(fields))])
+    kept = [c for c in raw.columns if not c.startswith("_cell")]
+    return raw.select(*kept, *[typed_value(F.col(f"_cell{k}"), t).alias(name)
+                               for k, (_, name, t) in enumerate(fields)])
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, glob: str = "*.csv",
