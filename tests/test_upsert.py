@@ -47,3 +47,22 @@ def test_upsert_matches_dictionary_and_replay(spark, spec, cut):
     got = {(r.game_date, r.pitcher_id): (r.game_date, r.pitcher_id, r.seq, r.v)
            for r in spark.read.parquet(target).collect()}
     assert got == _model(rows)
+
+
+def test_duplicate_keys_can_be_refused(spark):
+    import tempfile
+
+    import pytest
+    root = tempfile.mkdtemp(prefix="plateline-dup-")
+    rows = _rows([(0, "a", "x"), (0, "a", "y")])
+    with pytest.raises(ValueError):
+        upsert(spark, spark.createDataFrame(rows, SCHEMA), f"{root}/t", KEY, [F.col("seq").desc()],
+               f"{root}/s", on_duplicate="error")
+
+
+def test_sql_over_a_batch(spark):
+    from plateline.operators.sqlview import sql_over
+    df = spark.createDataFrame(_rows([(0, "a", "x"), (1, None, "y")]), SCHEMA)
+    out = sql_over(df, "SELECT count(*) AS n, count(pitcher_id) AS named FROM {batch}").first()
+    assert (out.n, out.named) == (2, 1)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("batch_")]
