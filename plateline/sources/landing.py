@@ -75,6 +75,20 @@ def cast_records(df: DataFrame, keep: Sequence = (), data_col: str = "data",
                                for k, (_, name, t) in enumerate(fields)])
 
 
+def cast_map_by_position(df: DataFrame, keep: Sequence = (), data_col: str = "data",
+                         fields: Sequence[tuple[str, str, str]] = config.TYPED_FIELDS) -> DataFrame:
+    """cast_records for record maps, reading values by position in the map's key order.
+
+    A record map keeps its file's header order, so one scan of its keys per field
+    replaces the map lookups; the generated code stays small and fast.
+    """
+    names = F.array(*[F.lit(csv) for csv, _, _ in fields])
+    keys = F.map_keys(F.col(data_col))
+    staged = df.withColumn("_vals", F.map_values(F.col(data_col))).withColumn(
+        "_pos", F.transform(names, lambda n: F.array_position(keys, n)))
+    return cast_cells(staged, keep, fields, "_vals", "_pos")
+
+
 def cell_of(cells: Column, positions: Column, k: int) -> Column:
     """The k-th typed field's cell (0-based k) through the file's header positions; empty is null."""
     pos = positions[k]
@@ -82,13 +96,14 @@ def cell_of(cells: Column, positions: Column, k: int) -> Column:
 
 
 def cast_cells(df: DataFrame, keep: Sequence = (),
-               fields: Sequence[tuple[str, str, str]] = config.TYPED_FIELDS) -> DataFrame:
+               fields: Sequence[tuple[str, str, str]] = config.TYPED_FIELDS,
+               cells_col: str = "cells", positions_col: str = "positions") -> DataFrame:
     """Like cast_records, but reads cells by header position instead of by map lookup.
 
     Cells are pulled out in one projection and cast in the next, which keeps each
     generated method small enough for whole-stage code generation.
     """
-    cells, pos = F.col("cells"), F.col("positions")
+    cells, pos = F.col(cells_col), F.col(positions_col)
     keep_cols = [F.col(c) if isinstance(c, str) else c for c in keep]
     raw = df.select(*keep_cols, *[cell_of(cells, pos, k).alias(f"_cell{k}") for k in range(len(fields))])
     kept = [c for c in raw.columns if not c.startswith("_cell")]
