@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline import config
+from plateline.session import new_workspace
 from plateline.sources.tables import read_table
 
 KEY = list(config.KEY)
@@ -45,7 +46,14 @@ SELECT {', '.join(KEY)}, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DIST
 FROM v GROUP BY ALL HAVING count(*) >= 2"""
 
 
-def null_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_key_quarantine(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Deliveries with a null key part, written to `table` (a fresh workspace folder by default)."""
+    path = table or f"{new_workspace(spark, 'null-key-quarantine')}/rows"
+    null_key_rows(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries with a null key part, with the names of the null parts in key order."""
     d = _deliveries(spark, data_dir)
     any_null = F.lit(False)

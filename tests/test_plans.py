@@ -23,7 +23,7 @@ def test_silver_reports_read_only_needed_columns(spark, sf_dir):
 
 
 def test_null_key_filter_reaches_the_scan(spark, sf_dir):
-    plan = _plan(delivery_reports.null_key_quarantine(spark, sf_dir))
+    plan = _plan(delivery_reports.null_key_rows(spark, sf_dir))
     assert "PushedFilters: [Or(" in plan and "IsNull" in plan
 
 
