@@ -220,6 +220,35 @@ FROM taken WHERE plate_loc_side IS NOT NULL AND NOT isnan(plate_loc_side)
 GROUP BY 1, 2"""
 
 
+def zone_edge_strike_rate(spark: SparkSession, data_dir: str, step: float = 0.1) -> DataFrame:
+    """Called-strike rate by signed distance to the rulebook zone's edge, in `step`-foot bins.
+
+    The distance is max(|side| - 0.71, 1.5 - height, height - 3.5): negative inside
+    the box, positive outside. It shows how sharply calls change at the edge.
+    Pitches without both locations are left out.
+    """
+    t = taken(spark, data_dir).where(
+        ~missing(F.col("plate_loc_side")) & ~missing(F.col("plate_loc_height")))
+    d = F.greatest(F.abs("plate_loc_side") - F.lit(config.ZONE_HALF_WIDTH),
+                   F.lit(config.ZONE_BOTTOM) - F.col("plate_loc_height"),
+                   F.col("plate_loc_height") - F.lit(config.ZONE_TOP))
+    binned = t.select(F.floor(d / F.lit(step)).cast("int").alias("edge_bin"), "is_strike")
+    return (binned.groupBy("edge_bin")
+            .agg(F.count(F.lit(1)).alias("taken"), F.sum("is_strike").cast("long").alias("strikes"))
+            .select("edge_bin", (F.col("edge_bin") * step).alias("distance_lo"), "taken", "strikes",
+                    (F.col("strikes") / F.col("taken")).alias("strike_rate")))
+
+
+ZONE_EDGE_STRIKE_RATE_SQL = f"""WITH {SILVER_CTE},
+d AS (SELECT CAST(floor(greatest(abs(plate_loc_side) - 0.71, 1.5 - plate_loc_height, plate_loc_height - 3.5)
+             / 0.1) AS INTEGER) AS edge_bin, is_strike
+      FROM taken WHERE plate_loc_side IS NOT NULL AND NOT isnan(plate_loc_side)
+        AND plate_loc_height IS NOT NULL AND NOT isnan(plate_loc_height))
+SELECT edge_bin, edge_bin * CAST(0.1 AS DOUBLE) AS distance_lo, CAST(count(*) AS BIGINT) AS taken,
+  CAST(sum(is_strike) AS BIGINT) AS strikes, sum(is_strike) / count(*) AS strike_rate
+FROM d GROUP BY edge_bin"""
+
+
 def median_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature medians over taken pitches as one wide row (0 for a feature with no values)."""
     return stats.median_row(feature_medians(spark, data_dir), FEATURES)

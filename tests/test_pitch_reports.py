@@ -24,6 +24,7 @@ CASES = [
     (pr.strike_rate_by_count, pr.STRIKE_RATE_BY_COUNT_SQL),
     (pr.called_strike_zone_map, pr.CALLED_STRIKE_ZONE_MAP_SQL),
     (pr.nominal_zone_agreement, pr.NOMINAL_ZONE_AGREEMENT_SQL),
+    (pr.zone_edge_strike_rate, pr.ZONE_EDGE_STRIKE_RATE_SQL),
     (ev.roc_auc, ev.ROC_AUC_SQL),
     (ev.log_loss, ev.LOG_LOSS_SQL),
     (ev.brier_score, ev.BRIER_SCORE_SQL),
