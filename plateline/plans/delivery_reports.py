@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from plateline.sources.tables import read_table
 KEY = list(config.KEY)
 NON_KEY_FIELDS = [f for f in config.SILVER_FIELDS if f not in config.KEY]
 
-# Cut time between the two runs of the incremental examples.
-DEFAULT_CUT = "2025-01-01 00:00:00"
+# Cut time between the two runs of the incremental examples (UTC).
+DEFAULT_CUT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +79,9 @@ def late_delivery_report(spark: SparkSession, data_dir: str, max_days: int = 7)
         F.min("game_date").alias("first_game_date"),
         F.max("file_modification_time").alias("file_modification_time"),
         F.count(F.lit(1)).alias("rows"))
+    # Whole days from the game date's midnight UTC, whatever the session time zone.
     seconds = (F.unix_micros(F.col("file_modification_time"))
-               - F.unix_micros(F.to_timestamp(F.col("first_game_date")))) / F.lit(86_400_000_000)
+               - F.unix_date(F.col("first_game_date")).cast("long") * F.lit(86_400_000_000)) / F.lit(86_400_000_000)
     g = g.where(F.col("first_game_date").isNotNull()).withColumn("days_late", F.floor(seconds).cast("int"))
     return g.where(F.col("days_late") > max_days).select(
         "file_path", "first_game_date", "file_modification_time", "rows", "days_late")
@@ -92,10 +95,10 @@ l AS (SELECT *, CAST(floor((epoch_us(file_modification_time) - epoch_us(CAST(fir
 SELECT * FROM l WHERE days_late > 7"""
 
 
-def changed_keys_since(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
-    """Keys inserted or rewritten by deliveries written at or after `cut` (UTC)."""
+def changed_keys_since(spark: SparkSession, data_dir: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """Keys inserted or rewritten by deliveries written at or after `cut` (an aware datetime)."""
     d = _deliveries(spark, data_dir)
-    cut_ts = F.to_timestamp(F.lit(cut))
+    cut_ts = F.lit(cut)
     g = d.groupBy(*KEY).agg(
         F.count_if(F.col("last_update_time") >= cut_ts).alias("_after"),
         F.count_if(F.col("last_update_time") < cut_ts).alias("_before"),
