@@ -66,3 +66,41 @@ def test_sql_over_a_batch(spark):
     out = sql_over(df, "SELECT count(*) AS n, count(pitcher_id) AS named FROM {batch}").first()
     assert (out.n, out.named) == (2, 1)
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("batch_")]
+
+
+def test_replay_after_a_crash_between_staging_and_target(spark, monkeypatch):
+    """A batch whose staging copy was written but whose target rewrite failed is replayed."""
+    import tempfile
+
+    import pytest
+
+    from plateline.operators import upsert as up
+
+    root = tempfile.mkdtemp(prefix="plateline-crash-")
+    first = _rows([(0, "a", "x"), (1, "b", "y")])
+    second = [(d, p, s + 10, v) for d, p, s, v in _rows([(0, "a", "z"), (2, "c", "w")])]
+    order = [F.col("seq").desc()]
+    upsert(spark, spark.createDataFrame(first, SCHEMA), f"{root}/t", KEY, order, f"{root}/s0").unpersist()
+
+    from pyspark.sql.readwriter import DataFrameReader
+    real_read = DataFrameReader.parquet
+
+    class Boom(Exception):
+        pass
+
+    def read_then_fail(self, *paths, **kw):
+        # Made-up failure: the process stops right after the staging copy is written.
+        if paths and paths[0] == f"{root}/s1":
+            raise Boom()
+        return real_read(self, *paths, **kw)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_then_fail)
+    with pytest.raises(Boom):
+        upsert(spark, spark.createDataFrame(second, SCHEMA), f"{root}/t", KEY, order, f"{root}/s1")
+    monkeypatch.undo()
+    assert up._committed(spark, f"{root}/s1")  # staging survived the failure
+    upsert(spark, spark.createDataFrame(second, SCHEMA), f"{root}/t", KEY, order, f"{root}/s1").unpersist()
+    got = {(r.game_date, r.pitcher_id): r.v for r in spark.read.parquet(f"{root}/t").collect()}
+    assert got == {k[:2]: k[3] for k in _model(first + second).values()}
+    # The copy made by the failed attempt is left in place: a run removes only what it wrote.
+    assert up._committed(spark, f"{root}/s1")
