@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plateline.llm import bpe, line_dedup, minhash_dedup, mixing, quality, vector_dedup, vector_search
+from plateline.llm import bpe, lattice_lm, line_dedup, minhash_dedup, mixing, pseudonyms, quality, vector_dedup, vector_search
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,15 @@ def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents connected by an overlap of 85 % of their three-word shingles."""
     return minhash_dedup.near_duplicates(_table(spark, sf_dir, "documents"), width=3, percent=85)
+
+
+def pseudonymous_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its personal data replaced, under the key in PSEUDONYM_KEY or a fixed one for trials."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize(docs, os.environ.get("PSEUDONYM_KEY", "trial"))
+
+
+def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document, with a tenth of them held out of the word counts."""
+    pieces = lattice_lm.piece_weights(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return lattice_lm.likelihood_report(_table(spark, sf_dir, "documents"), pieces)
