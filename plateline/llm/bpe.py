@@ -22,18 +22,19 @@ from plateline.llm.scratch import Scratch
 
 #: Split pattern of the byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
+QUERY_WORDS = 60_000
 KNOWN_WORDS = 500_000
 LONG_WORD = 512
 
-#: A row's place is its word's number times 2^20, plus the position of its first byte.
+#: A row's place is its word's number times 2^20, plus the position of its first byte. Ids are below 2^17.
 ENCODE_SQL = """
 WITH RECURSIVE state(place, id, live) AS (
   SELECT place, id, true FROM start
   UNION ALL
   (WITH pairs AS MATERIALIZED (
-     SELECT place, id, lead(id) OVER (ORDER BY place) AS next_id, lead(place) OVER (ORDER BY place) AS next_place
-     FROM state WHERE live),
+     SELECT place, id, after & 131071 AS next_id, after >> 17 AS next_place
+     FROM (SELECT place, id, lead((place << 17) | id) OVER (ORDER BY place) AS after FROM state WHERE live)),
    best AS MATERIALIZED (
      SELECT place >> 20 AS word,
             min((rank << 40) | ((place & 1048575) << 20) | (next_place & 1048575)) AS pair
@@ -67,8 +68,9 @@ WITH RECURSIVE state(word, pos, id, live) AS (
 SELECT word, id FROM state WHERE NOT live ORDER BY word, pos
 """
 
+#: Pieces are text with one character for each byte.
 DECODE_SQL = """
-SELECT doc, string_agg(piece, '' ORDER BY pos) AS hex FROM tokens JOIN hex_vocabulary USING (id) GROUP BY doc
+SELECT doc, string_agg(piece, '' ORDER BY pos) FROM tokens JOIN vocabulary USING (id) GROUP BY doc
 """
 
 
@@ -110,7 +112,7 @@ class Encoder:
         self.ranks = ranks
         self.bytes = np.array([ranks.get(bytes([b]), -1) for b in range(256)])
         self.split = regex.compile(SPLIT_PATTERN)
-        self.db = duckdb.connect(config={"threads": 1})
+        self.db = duckdb.connect(config={"threads": 1, "preserve_insertion_order": False})
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
                   if t[:i] in ranks and t[i:] in ranks]
         left, right, rank = np.array(merges, np.int64).reshape(-1, 3).T
@@ -130,8 +132,9 @@ class Encoder:
         size = np.array([len(w) for w in words], np.int64)
         found = [(np.flatnonzero(known >= 0), known[known >= 0])]
         for chosen, sql in ((known < 0) & (size <= LONG_WORD), ENCODE_SQL), ((known < 0) & (size > LONG_WORD), ENCODE_LONG_SQL):
-            which = np.flatnonzero(chosen)
-            if len(which):
+            chosen = np.flatnonzero(chosen)
+            for at in range(0, len(chosen), QUERY_WORDS):
+                which = chosen[at: at + QUERY_WORDS]
                 word = np.repeat(which, size[which])
                 pos = np.arange(len(word)) - np.repeat(np.cumsum(size[which]) - size[which], size[which])
                 ids = self.bytes[np.frombuffer(b"".join([words[i] for i in which]), np.uint8)]
@@ -164,8 +167,8 @@ class Encoder:
             else:
                 first, *rest = text.split(" ")
                 parts.append(([first], rest))
-        new_plain = list(dict.fromkeys(c for a, _ in parts for c in a if c not in plain))
-        new_spaced = list(dict.fromkeys(c for _, b in parts for c in b if c not in spaced))
+        new_plain = list(set().union(*[a for a, _ in parts]).difference(plain))
+        new_spaced = list(set().union(*[b for _, b in parts]).difference(spaced))
         if new_plain or new_spaced:
             at = len(self.chunk_ids.start)
             self._learn_chunks(new_plain + [" " + c for c in new_spaced])
@@ -207,10 +210,10 @@ def _encode(ranks: Broadcast):
 
 def _decode(ranks: Broadcast):
     def run(batches):
-        db = duckdb.connect(config={"threads": 1})
+        db = duckdb.connect(config={"threads": 1, "preserve_insertion_order": False})
         db.register("given", pa.table({"id": pa.array(list(ranks.value.values()), pa.int32()),
-                                       "piece": [t.hex() for t in ranks.value]}))
-        db.execute("CREATE TABLE hex_vocabulary AS SELECT * FROM given")
+                                       "piece": [t.decode("latin-1") for t in ranks.value]}))
+        db.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
         for batch in batches:
             lists = batch.column("_ids")
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -221,8 +224,8 @@ def _decode(ranks: Broadcast):
                 db.register("tokens", pa.table({"doc": doc, "pos": np.arange(len(doc)), "id": part}))
                 rows = db.execute(DECODE_SQL).fetchall()
                 texts = [b""] * (hi - lo)
-                for i, digits in rows:
-                    texts[i] = bytes.fromhex(digits)
+                for i, text in rows:
+                    texts[i] = text.encode("latin-1")
                 yield _replaced(batch, lo, hi, "_ids", "decoded", pa.array(texts, pa.binary()))
     return run
 
