@@ -51,10 +51,16 @@ def split_header(line: Column) -> Column:
 def bind_cells(header: Column, cells: Column) -> Column:
     """Map each header name to its cell by position (map<string,string>).
 
-    Extra cells are dropped; missing and empty cells become null.
+    Extra cells are dropped; missing and empty cells become null. A repeated header
+    name keeps its cell under the name and its number: `Notes`, `Notes#2`.
     """
+    def number(name: Column, i: Column) -> Column:
+        return F.size(F.filter(F.slice(header, F.lit(1), i + 1), lambda other: other == name))
+
+    numbered = F.transform(header, lambda name, i: F.when(number(name, i) > 1, F.concat(name, F.lit("#"), number(name, i))).otherwise(name))
+    names = F.when(F.size(F.array_distinct(header)) < F.size(header), numbered).otherwise(header)
     values = F.transform(header, lambda _h, i: F.nullif(F.try_element_at(cells, i + 1), F.lit("")))
-    return F.map_from_arrays(header, values)
+    return F.map_from_arrays(names, values)
 
 
 def parse_int(text: Column) -> Column:

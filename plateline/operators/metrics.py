@@ -20,12 +20,12 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
                    (F.lit(1) - F.col(label)).cast("long").alias("_neg")))
     rt = running_totals(distinct_counts(w, "_s", ["_pos", "_neg"]), "_s", ["_pos", "_neg"], reduced=True)
     agg = rt.agg(
-        F.sum(F.col("_pos") * (F.col("below__neg") + F.col("_neg") / 2.0)).alias("_num"),
+        F.sum(F.col("_pos").cast("double") * (F.col("below__neg") + F.col("_neg") / 2.0)).alias("_num"),
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
     return agg.select(
         (F.coalesce(F.col("_p"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("long").alias("rows"),
         F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-               F.col("_num") / (F.col("_p") * F.col("_n"))).alias("auc"))
+               F.col("_num") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"))
 
 
 def binned_roc_auc(df: DataFrame, label: str, score: str, bins: int = 10000) -> DataFrame:
@@ -40,12 +40,12 @@ def binned_roc_auc(df: DataFrame, label: str, score: str, bins: int = 10000) ->
         F.sum((1 - F.col(label)).cast("long")).alias("_neg"))
     below = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     cum = counts.withColumn("_nb", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
-    agg = cum.agg(F.sum(F.col("_pos") * (F.col("_nb") + F.col("_neg") / 2.0)).alias("_num"),
+    agg = cum.agg(F.sum(F.col("_pos").cast("double") * (F.col("_nb") + F.col("_neg") / 2.0)).alias("_num"),
                   F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
     return agg.select(
         (F.coalesce(F.col("_p"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("long").alias("rows"),
         F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-               F.col("_num") / (F.col("_p") * F.col("_n"))).alias("auc_approx"))
+               F.col("_num") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc_approx"))
 
 
 def log_loss_expr(label: str, score: str):

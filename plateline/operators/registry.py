@@ -45,13 +45,13 @@ def prod_status(events: DataFrame, alias: str = "prod") -> DataFrame:
 
 
 def version_as_of(rows: DataFrame, time_col: str, events: DataFrame, model_name: str,
-                  alias: str = "prod", max_interval_days: int = 5_000_000) -> DataFrame:
+                  alias: str = "prod") -> DataFrame:
     """Stamp each row with the version `alias` pointed at when `time_col` happened.
 
     An as-of join without a nested loop: each validity interval is spread over
     the calendar days it touches, which turns the lookup into an equi-join on the
-    day plus a range check. Alias events are few, so the day table is small; its
-    size is checked before it is broadcast, and the rows side is never shuffled.
+    day plus a range check. Spark broadcasts the day table if it is small, as it is
+    for most registries, and otherwise joins by day.
     Output: the rows plus `version` (null before the first event or after removal).
     """
     ev = events.where((F.col("model_name") == model_name) & (F.col("alias") == alias))
@@ -63,10 +63,7 @@ def version_as_of(rows: DataFrame, time_col: str, events: DataFrame, model_name:
     days = (intervals
             .select("version", "valid_from", "valid_to",
                     F.explode(F.sequence(F.to_date("valid_from"), F.to_date(end))).alias("_day")))
-    n = days.count()
-    if n > max_interval_days:
-        raise ValueError(f"{n} alias-interval days is too many to broadcast for an as-of lookup")
     t = F.col(time_col)
     cond = ((F.to_date(t) == F.col("_day")) & (t >= F.col("valid_from"))
             & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
-    return rows.join(F.broadcast(days), cond, "left").drop("valid_from", "valid_to", "_day")
+    return rows.join(days, cond, "left").drop("valid_from", "valid_to", "_day")

@@ -30,7 +30,8 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     one small row per (key, version) crosses the shuffle.
     """
     d = _deliveries(spark, data_dir)
-    version = F.xxhash64(*[F.col(c) for c in NON_KEY_FIELDS])
+    # The hash skips nulls; their places tell (5, null) from (null, 5).
+    version = F.xxhash64(*NON_KEY_FIELDS, *[F.col(c).isNull() for c in NON_KEY_FIELDS])
     per_version = d.groupBy(*KEY, version.alias("_v")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("delivery_id").alias("_first"), F.max("delivery_id").alias("_last"))
     per_key = per_version.groupBy(*KEY).agg(

@@ -112,17 +112,21 @@ def cast_cells(df: DataFrame, keep: Sequence = (),
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, glob: str = "*.csv",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, max_file_age: str = "36500d") -> DataFrame:
     """Stream each new file under `landing_dir` once, as (file lineage, lines).
 
     A file arrives whole as one row (each file is one game export, bounded in size),
     so its line numbers and its own header come with it without a shuffle. The file
     source's checkpoint remembers which files were read; a file edited in place is
-    not read again.
+    not read again. Files older than `max_file_age`, counted back from the newest one read,
+    are skipped and forgotten: the default reads every file however late it lands. The
+    checkpoint then names all files ever read, so landed files should move to an archive
+    in time; a shorter age bounds the list where nothing arrives later than that.
     """
     reader = (spark.readStream.format("text")
               .option("wholetext", "true")
               .option("recursiveFileLookup", "true")
+              .option("maxFileAge", max_file_age)
               .option("pathGlobFilter", glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
