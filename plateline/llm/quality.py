@@ -50,12 +50,12 @@ def _margin(x: np.ndarray, model: dict) -> tuple[np.ndarray, np.ndarray]:
 def fit(x: np.ndarray, label: np.ndarray, steps: int = 150, rate: float = 0.02, penalty: float = 0.1) -> dict:
     """Weights that minimise the logistic loss, by Adam over all rows in every step."""
     rng = np.random.default_rng(0)
-    centre, scale = x.mean(0), x.std(0) + 1e-3
+    centre, scale = (x.mean(0), x.std(0) + 1e-3) if len(x) else (np.zeros(x.shape[1]), np.ones(x.shape[1]))
     x = ((x - centre) / scale).clip(-8, 8).astype(np.float32)
     squares, n = x ** 2, max(len(x), 1)
     prior = (label.sum() + 1) / (len(label) + 2)
     model = {"bias": np.float32(np.log(prior / (1 - prior))), "weights": np.zeros(x.shape[1], np.float32),
-             "pairs": rng.normal(0, 0.01, (x.shape[1], RANK)).astype(np.float32)}
+             "pairs": (rng.normal(0, 0.01, (x.shape[1], RANK)) * bool(len(x))).astype(np.float32)}
     means = {k: 0.0 for k in model}
     spreads = {k: 0.0 for k in model}
     for step in range(1, steps + 1) if len(x) else ():
