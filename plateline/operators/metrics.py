@@ -19,13 +19,19 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
                    F.col(label).cast("long").alias("_pos"),
                    (F.lit(1) - F.col(label)).cast("long").alias("_neg")))
     rt = running_totals(distinct_counts(w, "_s", ["_pos", "_neg"]), "_s", ["_pos", "_neg"], reduced=True)
-    agg = rt.agg(
-        F.sum(F.col("_pos").cast("double") * (F.col("below__neg") + F.col("_neg") / 2.0)).alias("_num"),
-        F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
-    return agg.select(
-        (F.coalesce(F.col("_p"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("long").alias("rows"),
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-               F.col("_num") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"))
+    return _area(rt, "below__neg", "auc")
+
+
+def _area(counts: DataFrame, below: str, name: str) -> DataFrame:
+    """(rows, area) from positives `_pos`, negatives `_neg` and negatives `below` of each score.
+
+    Counts are multiplied as doubles: their products outgrow a 64-bit integer.
+    """
+    pos, p, n = F.col("_pos").cast("double"), F.col("_p").cast("double"), F.col("_n")
+    agg = counts.agg(F.sum(pos * (F.col(below) + F.col("_neg") / 2.0)).alias("_num"),
+                     F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
+    return agg.select((F.coalesce("_p", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long").alias("rows"),
+                      F.when((p > 0) & (n > 0), F.col("_num") / (p * n)).alias(name))
 
 
 def binned_roc_auc(df: DataFrame, label: str, score: str, bins: int = 10000) -> DataFrame:
@@ -40,12 +46,7 @@ def binned_roc_auc(df: DataFrame, label: str, score: str, bins: int = 10000) ->
         F.sum((1 - F.col(label)).cast("long")).alias("_neg"))
     below = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     cum = counts.withColumn("_nb", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
-    agg = cum.agg(F.sum(F.col("_pos").cast("double") * (F.col("_nb") + F.col("_neg") / 2.0)).alias("_num"),
-                  F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
-    return agg.select(
-        (F.coalesce(F.col("_p"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("long").alias("rows"),
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-               F.col("_num") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc_approx"))
+    return _area(cum, "_nb", "auc_approx")
 
 
 def log_loss_expr(label: str, score: str):

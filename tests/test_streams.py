@@ -89,3 +89,21 @@ def test_bronze_silver_gold_runs(spark):
     assert stages.gold_table(spark, cfg.gold).count() == 4
     headers = spark.read.parquet(cfg.headers)
     assert headers.select("file_path").distinct().count() == 3
+
+
+def test_late_files_and_repeated_header_names_arrive(spark):
+    root = tempfile.mkdtemp(prefix="plateline-late-")
+    landing, cfg = f"{root}/landing", FlowConfig(root=f"{root}/ws")
+    _write(f"{landing}/new.csv", STANDARD, [_pitch(1, "StrikeCalled")])
+    assert flow.ingest(spark, cfg, landing)["bronze_rows"] == 1
+    # Made-up export, a month older than the newest file read, whose header names a column twice.
+    _write(f"{landing}/old.csv", STANDARD + ",Memo", [_pitch(2, "BallCalled", Memo="first")])
+    with open(f"{landing}/old.csv", encoding="utf-8") as fh:
+        header, row = fh.read().splitlines()
+    with open(f"{landing}/old.csv", "w", encoding="utf-8") as fh:
+        fh.write(f"{header},Memo\n{row},second\n")
+    month_ago = os.path.getmtime(f"{landing}/new.csv") - 30 * 86400
+    os.utime(f"{landing}/old.csv", (month_ago, month_ago))
+    assert flow.ingest(spark, cfg, landing)["bronze_rows"] == 2
+    late = spark.read.parquet(cfg.bronze).where(F.col("data")["PitchNo"] == "2").first()["data"]
+    assert (late["Memo"], late["Memo#2"]) == ("first", "second")

@@ -104,3 +104,18 @@ def test_replay_after_a_crash_between_staging_and_target(spark, monkeypatch):
     assert got == {k[:2]: k[3] for k in _model(first + second).values()}
     # The copy made by the failed attempt is left in place: a run removes only what it wrote.
     assert up._committed(spark, f"{root}/s1")
+
+
+def test_hot_pitcher_and_missing_dates_spread_over_slices(spark):
+    import tempfile
+    root = tempfile.mkdtemp(prefix="plateline-hot-")
+    key = ["game_date", "pitcher_id", "seq"]
+    first = spark.createDataFrame(_rows([(0, "a", "x")]), SCHEMA)
+    many = spark.createDataFrame(_rows([(0, "a", "y")] * 300 + [(None, "a", "y")] * 300), SCHEMA)
+    for i, batch in enumerate((first, many)):
+        upsert(spark, batch, f"{root}/t", key, [F.col("v").desc()], f"{root}/s{i}").unpersist()
+    stored = spark.read.parquet(f"{root}/t")
+    assert stored.count() == 600
+    slices = {r.d: r.n for r in stored.groupBy(F.col("game_date").isNull().alias("d"))
+              .agg(F.countDistinct("key_slice").alias("n")).collect()}
+    assert slices[False] == 4 and slices[True] > 32
