@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text, and check that its ids decode to the same text."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
+    decoded = bpe.round_trip(docs, ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trip"))
 

@@ -22,9 +22,9 @@ from plateline.llm.scratch import Scratch
 
 #: Split pattern of the byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-GROUP_CHARS = 2_000_000
-QUERY_WORDS = 60_000
-KNOWN_WORDS = 500_000
+GROUP_CHARS = 1_000_000
+QUERY_WORDS = 20_000
+KNOWN_WORDS = 400_000
 LONG_WORD = 512
 
 #: A row's place is its word's number times 2^20, plus the position of its first byte. Ids are below 2^17.
@@ -230,9 +230,18 @@ def _decode(ranks: Broadcast):
     return run
 
 
-def _with_column(df: DataFrame, function, given: str, kept: str, made: str, kind: str) -> DataFrame:
-    rows = df.select(*[F.col(f"`{c}`") for c in df.columns if c != made], F.col(given).alias(kept))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != kept] + [f"{made} {kind}"])
+def _encode_and_decode(ranks: Broadcast):
+    """Both steps in one Python process: the ids need not leave it in between."""
+    encode, decode = _encode(ranks), _decode(ranks)
+
+    def run(batches):
+        return decode(pa.RecordBatch.from_pydict({c: b.column(c) for c in b.schema.names} | {"_ids": b.column("ids")}) for b in encode(batches))
+    return run
+
+
+def _with_columns(df: DataFrame, function, given: str, kept: str, **made: str) -> DataFrame:
+    rows = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in made], F.col(given).alias(kept))
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != kept] + [f"{c} {kind}" for c, kind in made.items()])
     return rows.mapInArrow(function, schema)
 
 
@@ -243,16 +252,23 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     repeated rows stay as they are; a column already named `ids` is replaced.
     """
     Scratch(docs.sparkSession, "bpe")
-    return _with_column(docs, _encode(docs.sparkSession.sparkContext.broadcast(ranks)), "text", "_text", "ids", "array<int>")
+    return _with_columns(docs, _encode(docs.sparkSession.sparkContext.broadcast(ranks)), "text", "_text", ids="array<int>")
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """`encoded` with a column `decoded` (binary): the bytes that `ids` stand for; null ids give no bytes."""
-    return _with_column(encoded, _decode(encoded.sparkSession.sparkContext.broadcast(ranks)), "ids", "_ids", "decoded", "binary")
+    return _with_columns(encoded, _decode(encoded.sparkSession.sparkContext.broadcast(ranks)), "ids", "_ids", decoded="binary")
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """`docs` with `ids` as from `encode_texts` and `decoded` as from `decode_ids`, in one pass."""
+    Scratch(docs.sparkSession, "bpe")
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return _with_columns(docs, _encode_and_decode(shared), "text", "_text", ids="array<int>", decoded="binary")
 
 
 def token_digest(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the text they decode to."""
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), ranks).drop("text"), ranks)
+    decoded = round_trip(docs.select("doc_id", "text"), ranks).drop("text")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -93,6 +93,8 @@ def test_tokens_equal_the_library_and_decode(docs):
     rows = docs.select("doc_id", "text").unionByName(docs.sparkSession.createDataFrame([(900 + i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
     for r in bpe.decode_ids(bpe.encode_texts(rows, ranks), ranks).collect():
         assert r.ids == library.encode_ordinary(r.text or "") and bytes(r.decoded) == (r.text or "").encode()
+    one, two = (df.select("doc_id", "ids", "decoded") for df in (bpe.round_trip(rows, ranks), bpe.decode_ids(bpe.encode_texts(rows, ranks), ranks)))
+    assert one.exceptAll(two).count() == 0 and one.count() == rows.count()
 
 
 def test_lattice_adds_up_all_segmentations(docs):
