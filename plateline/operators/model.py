@@ -3,33 +3,38 @@
 The saved pipeline carries its own missing-value handling: a SQL stage fills
 null or NaN features with training medians (0 for a feature with none) and
 adds a 0/1 missing flag per feature, so the trees can route missing values,
-and scoring a row with gaps needs nothing outside the model. Scoring stays in
-the JVM: no Python runs per row.
+and scoring a row with gaps needs nothing outside the model. The trees are grown
+by `operators.boosting` in one task per fit, from a bounded sample of the training
+rows, so many fits run side by side; they are stored as an MLlib booster, which
+scores in the JVM: no Python runs per row.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.config import BoostParams
-from plateline.operators.regularize import shrink_leaves
-from plateline.session import new_workspace
+from plateline.operators import boosting
+from plateline.session import new_workspace, ship_package
 
 LABEL_D = "_label"
 WEIGHT = "_weight"
 FEATURE_VECTOR = "_features"
 MAX_BINS = 64
-ROWS_PER_TRAINING_PARTITION = 200_000
+#: Trees are grown from at most so many training rows, the first by a hash of the row. Class weights,
+#: medians and all metrics come from all rows.
+TRAINING_ROWS = 262_144
 
 
 def impute_statement(features: Sequence[str], medians: dict[str, float]) -> str:
@@ -60,72 +65,83 @@ def check_params(p: BoostParams) -> None:
         raise ValueError(f"bad regularisation in {p}")
 
 
-def classifier(p: BoostParams, total_weight: float, seed: int) -> GBTClassifier:
-    """MLlib boosted trees for the search's parameters.
+def as_booster(spark: SparkSession, nodes: DataFrame, params: BoostParams, n_inputs: int, seed: int,
+               folder: str) -> GBTClassificationModel:
+    """Store trees (`boosting.NODE_SCHEMA`) in the saved form of an MLlib booster and load it.
 
-    min_child_weight counts Hessian mass, at most 0.25 per unit of weight under log
-    loss, so it maps to 4x as many rows; gamma is a total loss reduction while
-    MLlib's gain is per unit weight, so it is divided by the total training weight.
+    A booster fitted on two rows gives the form. MLlib doubles the sum of its trees to get log-odds,
+    so the leaves hold half their value.
     """
-    check_params(p)
-    return GBTClassifier(
-        featuresCol=FEATURE_VECTOR, labelCol=LABEL_D, weightCol=WEIGHT,
-        lossType="logistic", maxIter=int(p.n_estimators), maxDepth=int(p.max_depth),
-        stepSize=float(p.learning_rate), subsamplingRate=float(p.subsample),
-        featureSubsetStrategy=repr(float(p.colsample_bytree)) if p.colsample_bytree < 1 else "all",
-        minInstancesPerNode=max(1, int(4 * p.min_child_weight)),
-        minInfoGain=float(p.gamma) / max(total_weight, 1.0),
-        maxBins=MAX_BINS, cacheNodeIds=False, checkpointInterval=10, seed=seed)
+    settings = GBTClassifier(featuresCol=FEATURE_VECTOR, labelCol=LABEL_D, weightCol=WEIGHT, stepSize=params.learning_rate,
+                             subsamplingRate=params.subsample, maxBins=MAX_BINS, seed=seed)
+    two = spark.createDataFrame([(float(k), 1.0, Vectors.dense([float(k)] * n_inputs)) for k in (0, 1)], [LABEL_D, WEIGHT, FEATURE_VECTOR])
+    settings.fit(two.coalesce(1), {settings.maxIter: 1, settings.maxDepth: 1}).save(f"{folder}/form")
+    header = json.loads(spark.read.text(f"{folder}/form/metadata").first().value)
+    header["numTrees"] = params.n_estimators
+    header["paramMap"] |= {"maxIter": params.n_estimators, "maxDepth": params.max_depth}
+    spark.createDataFrame([(json.dumps(header),)], "value string").coalesce(1).write.text(f"{folder}/booster/metadata")
+    index, description, _ = spark.read.parquet(f"{folder}/form/treesMetadata").columns
+    one = spark.read.parquet(f"{folder}/form/treesMetadata").first()[description]
+    spark.range(0, params.n_estimators, 1, 1).select(
+        F.col("id").cast("int").alias(index), F.lit(one).alias(description), F.lit(1.0).alias("_3")).write.parquet(f"{folder}/booster/treesMetadata")
+
+    half, leaf = F.col("value") / 2, F.col("left") < 0
+    threshold = F.when(leaf, F.array().cast("array<double>")).otherwise(F.array("threshold"))
+    split = F.struct(F.col("feature").alias("featureIndex"), threshold.alias("leftCategoriesOrThreshold"), F.lit(-1).alias("numCategories"))
+    nodes.select(F.col("tree").alias("treeID"), F.struct(
+        "id", half.alias("prediction"), F.lit(0.0).alias("impurity"),
+        F.array("cover", F.col("cover") * half, F.col("cover") * half * half).alias("impurityStats"), F.col("n").alias("rawCount"), "gain",
+        F.col("left").alias("leftChild"), F.col("right").alias("rightChild"), split.alias("split")).alias("nodeData")) \
+        .write.parquet(f"{folder}/booster/data")
+    return GBTClassificationModel.load(f"{folder}/booster")
 
 
 @dataclass
 class TrainingInput:
-    """A weighted training frame ready for any number of fits."""
+    """A weighted sample of the training rows, ready for any number of fits."""
 
     frame: DataFrame
     features: tuple[str, ...]
     medians: dict[str, float]
     scale_pos_weight: float
-    total_weight: float
 
 
 def prepare_training(train: DataFrame, features: Sequence[str], label: str,
-                     medians: dict[str, float]) -> TrainingInput:
-    """Add label and class weight columns and cache the training frame once.
+                     medians: dict[str, float], rows: int = TRAINING_ROWS) -> TrainingInput:
+    """Add label and class weight columns and cache at most `rows` rows in one partition.
 
-    Positives weigh training negatives over training positives. Small inputs are
-    coalesced so each tree level runs as few tasks as the data needs.
+    Positives weigh training negatives over training positives, counted over all rows. The
+    sample and its order depend on the rows alone, so a fit with the same seed repeats exactly.
     """
     counts = {int(r[label]): int(r["n"]) for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     pos, neg = counts.get(1, 0), counts.get(0, 0)
     if pos == 0 or neg == 0:
         raise ValueError(f"training needs both classes; got {pos} positives and {neg} negatives")
     spw = neg / pos
-    frame = train.select(*features, F.col(label).cast("double").alias(LABEL_D),
-                         F.when(F.col(label) == 1, F.lit(spw)).otherwise(F.lit(1.0)).alias(WEIGHT))
-    parts = max(1, math.ceil((pos + neg) / ROWS_PER_TRAINING_PARTITION))
-    frame = frame.repartition(parts).persist()
+    order = F.xxhash64(*train.columns, *[F.col(c).isNull() for c in train.columns])
+    frame = (train.select(order.alias("_order"), *features, F.col(label).cast("double").alias(LABEL_D),
+                          F.when(F.col(label) == 1, F.lit(spw)).otherwise(F.lit(1.0)).alias(WEIGHT))
+             .orderBy("_order", LABEL_D, *features).limit(rows).drop("_order").coalesce(1).persist())
     frame.count()
-    return TrainingInput(frame, tuple(features), medians, spw, neg + pos * spw)
+    return TrainingInput(frame, tuple(features), medians, spw)
 
 
 def fit(ti: TrainingInput, params: BoostParams, seed: int = 42, scratch: str | None = None) -> PipelineModel:
-    """Fit imputation, assembly and boosted trees as one pipeline.
-
-    A positive reg_lambda then shrinks every leaf by H / (H + reg_lambda) (see
-    operators.regularize); the result is again a plain saved-and-loadable pipeline.
-    """
-    stages = [SQLTransformer(statement=impute_statement(ti.features, ti.medians)),
-              VectorAssembler(inputCols=input_columns(ti.features), outputCol=FEATURE_VECTOR),
-              classifier(params, ti.total_weight, seed)]
-    model = Pipeline(stages=stages).fit(ti.frame)
-    if params.reg_lambda > 0:
-        spark = ti.frame.sparkSession
-        vectors = model.stages[1].transform(model.stages[0].transform(ti.frame))
-        gbt = shrink_leaves(spark, model.stages[2], vectors, FEATURE_VECTOR, WEIGHT, params.reg_lambda,
-                            scratch or f"{new_workspace(spark, 'l2')}/booster")
-        model = PipelineModel(stages=[model.stages[0], model.stages[1], gbt])
-    return model
+    """Grow boosted trees in one task and return them behind imputation and assembly, as one pipeline."""
+    check_params(params)
+    spark = ti.frame.sparkSession
+    ship_package(spark)
+    impute = SQLTransformer(statement=impute_statement(ti.features, ti.medians))
+    assemble = VectorAssembler(inputCols=input_columns(ti.features), outputCol=FEATURE_VECTOR)
+
+    def grow(batches):
+        parts = [(np.stack(b["x"].to_numpy()), b[LABEL_D].to_numpy(), b[WEIGHT].to_numpy()) for b in batches if len(b)]
+        yield boosting.grow(*map(np.concatenate, zip(*parts)), params, seed, MAX_BINS)
+
+    rows = assemble.transform(impute.transform(ti.frame)).select(vector_to_array(FEATURE_VECTOR).alias("x"), LABEL_D, WEIGHT)
+    folder = scratch or new_workspace(spark, "trees")
+    booster = as_booster(spark, rows.mapInPandas(grow, boosting.NODE_SCHEMA), params, 2 * len(ti.features), seed, folder)
+    return PipelineModel(stages=[impute, assemble, booster])
 
 
 def predict_probability(model: PipelineModel, df: DataFrame, out: str = "strike_probability") -> DataFrame:

@@ -109,18 +109,24 @@ def prepare(spark: SparkSession, data_dir: str, seed: int = 42) -> Prepared:
     return Prepared(train, test, ti, n)
 
 
-def evaluate(model: PipelineModel, prep: Prepared) -> dict:
-    """Unweighted held-out metrics of a fitted model."""
-    scored = mdl.predict_probability(model, prep.test.select(*KEY, *FEATURES, LABEL))
-    row = metrics.classification_metrics(scored, LABEL, "strike_probability").first()
-    return {k: (None if row[k] is None else float(row[k])) for k in
-            ("test_auc", "test_logloss", "test_brier", "test_accuracy")}
+def evaluate(model: PipelineModel, prep: Prepared, scratch: str | None = None) -> dict:
+    """Unweighted held-out metrics of a fitted model, and its diagnostics if there is a `scratch` folder for them.
 
+    The test split is scored once for all of them.
+    """
+    scored = mdl.predict_probability(model, prep.test.select(*FEATURES, LABEL)).select(LABEL, "strike_probability").persist()
+    try:
+        row = metrics.classification_metrics(scored, LABEL, "strike_probability").first()
+        out = {k: (None if row[k] is None else float(row[k])) for k in
+               ("test_auc", "test_logloss", "test_brier", "test_accuracy")}
+        return out | ({"diagnostics": diagnostics(model, prep, scored, scratch)} if scratch else {})
+    finally:
+        scored.unpersist()
 
-def diagnostics(model: PipelineModel, prep: Prepared, scratch: str) -> dict:
+
+def diagnostics(model: PipelineModel, prep: Prepared, scored: DataFrame, scratch: str) -> dict:
     """Calibration, attribution importance and zone surface of one fit, as small tables."""
     spark = prep.test.sparkSession
-    scored = mdl.predict_probability(model, prep.test.select(*KEY, *FEATURES, LABEL))
     cal = metrics.calibration_curve(scored, LABEL, "strike_probability", 10)
     shap = explain.tree_shap(model, prep.test, KEY, FEATURES, f"{scratch}/trees")
     imp = importance(shap)
@@ -135,9 +141,9 @@ def diagnostics(model: PipelineModel, prep: Prepared, scratch: str) -> dict:
             "zone": zone.first().asDict()}
 
 
-def fit_and_score(prep: Prepared, params: BoostParams, seed: int = 42) -> tuple[PipelineModel, dict]:
+def fit_and_score(prep: Prepared, params: BoostParams, seed: int = 42, scratch: str | None = None) -> tuple[PipelineModel, dict]:
     model = mdl.fit(prep.training, params, seed)
-    return model, evaluate(model, prep)
+    return model, evaluate(model, prep, scratch)
 
 
 def fit_strike_classifier(spark: SparkSession, data_dir: str, params: BoostParams | None = None) -> DataFrame:
@@ -155,6 +161,22 @@ def fit_strike_classifier(spark: SparkSession, data_dir: str, params: BoostParam
         "test_accuracy double")
 
 
+def log_fits(store: ModelStore, parent_id: int, fits: list[tuple[str, tuning.Trial]], model_name: str, user: str,
+             started: dt.datetime) -> None:
+    """Log each named fit as a child run: parameters, metrics and, where there are any, diagnostics or the error."""
+    rows, notes = [], []
+    for name, t in fits:
+        run_id, m = parent_id + 1 + t.number, t.metrics or {}
+        rows.append((run_id, parent_id, name, model_name, user, t.status, started, t.number, *[
+            getattr(t.params, p) for p in ("n_estimators", "max_depth", "min_child_weight", "learning_rate", "subsample",
+                                           "colsample_bytree", "gamma", "reg_lambda")],
+            *[m.get(k) for k in ("test_auc", "test_logloss", "test_brier", "test_accuracy")]))
+        notes += [(run_id, json.dumps(m.get("diagnostics", {"error": m.get("error")}), default=float))] if {"diagnostics", "error"} & set(m) else []
+    store.log_runs(rows)
+    if notes:
+        store.spark.createDataFrame(notes, "run_id long, diagnostics string").write.mode("append").parquet(f"{store.root}/run_diagnostics")
+
+
 def run_search(spark: SparkSession, prep: Prepared, store: ModelStore, model_name: str, n_trials: int,
                seed: int, workspace: str, with_diagnostics: bool,
                space: SearchSpace | None = None) -> tuple[list[tuning.Trial], int]:
@@ -165,26 +187,11 @@ def run_search(spark: SparkSession, prep: Prepared, store: ModelStore, model_nam
     started = dt.datetime.now(dt.timezone.utc)
 
     def evaluate_trial(t: tuning.Trial) -> dict:
-        model, m = fit_and_score(prep, t.params, seed)
-        if with_diagnostics:
-            m["diagnostics"] = diagnostics(model, prep, f"{workspace}/trials/{t.number}")
-        return m
+        return fit_and_score(prep, t.params, seed, f"{workspace}/trials/{t.number}" if with_diagnostics else None)[1]
 
     trials = tuning.search(evaluate_trial, n_trials, seed, space)
-    rows = [(parent_id, None, "hpo", model_name, user, "FINISHED", started, None) + (None,) * 12]
-    for t in trials:
-        p = t.params
-        m = t.metrics or {}
-        rows.append((parent_id + 1 + t.number, parent_id, f"trial-{t.number}", model_name, user, t.status,
-                     started, t.number, p.n_estimators, p.max_depth, p.min_child_weight, p.learning_rate,
-                     p.subsample, p.colsample_bytree, p.gamma, p.reg_lambda, m.get("test_auc"),
-                     m.get("test_logloss"), m.get("test_brier"), m.get("test_accuracy")))
-    store.log_runs(rows)
-    if with_diagnostics:
-        diag = [(parent_id + 1 + t.number, json.dumps((t.metrics or {}).get("diagnostics"), default=float))
-                for t in trials]
-        spark.createDataFrame(diag, "run_id long, diagnostics string").write.mode("append").parquet(
-            f"{store.root}/run_diagnostics")
+    store.log_runs([(parent_id, None, "hpo", model_name, user, "FINISHED", started, None) + (None,) * 12])
+    log_fits(store, parent_id, [(f"trial-{t.number}", t) for t in trials], model_name, user, started)
     return trials, parent_id
 
 
@@ -221,9 +228,10 @@ def train_and_register(spark: SparkSession, silver_df: DataFrame, store: ModelSt
         trials, parent = run_search(spark, prep, store, model_name, n_trials, seed, workspace, with_diagnostics,
                                     space)
         top = tuning.best(trials)
-        model, m = fit_and_score(prep, top.params, seed)
-        if with_diagnostics:
-            m["diagnostics"] = diagnostics(model, prep, f"{workspace}/best")
+        started = dt.datetime.now(dt.timezone.utc)
+        model, m = fit_and_score(prep, top.params, seed, f"{workspace}/best" if with_diagnostics else None)
+        user = spark.sql("SELECT current_user() AS u").first()["u"]
+        log_fits(store, parent, [("best", tuning.Trial(len(trials), top.params, m, "FINISHED"))], model_name, user, started)
         version = store.save_version(model_name, model, prep.test, FEATURES,
                                      {k: v for k, v in m.items() if k != "diagnostics"})
         store.set_alias(model_name, alias, version)
