@@ -65,25 +65,27 @@ def check_params(p: BoostParams) -> None:
         raise ValueError(f"bad regularisation in {p}")
 
 
-def as_booster(spark: SparkSession, nodes: DataFrame, params: BoostParams, n_inputs: int, seed: int,
+def booster_form(spark: SparkSession, n_inputs: int) -> tuple[str, str]:
+    """How MLlib describes a saved booster and each of its trees, taken from one fitted on two rows."""
+    folder = new_workspace(spark, "form")
+    two = spark.createDataFrame([(float(k), Vectors.dense([float(k)] * n_inputs)) for k in (0, 1)], [LABEL_D, FEATURE_VECTOR])
+    GBTClassifier(featuresCol=FEATURE_VECTOR, labelCol=LABEL_D, maxIter=1, maxDepth=1).fit(two.coalesce(1)).save(folder)
+    return spark.read.text(f"{folder}/metadata").first()[0], spark.read.parquet(f"{folder}/treesMetadata").first()[1]
+
+
+def as_booster(spark: SparkSession, nodes: DataFrame, params: BoostParams, form: tuple[str, str], seed: int,
                folder: str) -> GBTClassificationModel:
     """Store trees (`boosting.NODE_SCHEMA`) in the saved form of an MLlib booster and load it.
 
-    A booster fitted on two rows gives the form. MLlib doubles the sum of its trees to get log-odds,
-    so the leaves hold half their value.
+    MLlib doubles the sum of its trees to get log-odds, so the leaves hold half their value.
     """
-    settings = GBTClassifier(featuresCol=FEATURE_VECTOR, labelCol=LABEL_D, weightCol=WEIGHT, stepSize=params.learning_rate,
-                             subsamplingRate=params.subsample, maxBins=MAX_BINS, seed=seed)
-    two = spark.createDataFrame([(float(k), 1.0, Vectors.dense([float(k)] * n_inputs)) for k in (0, 1)], [LABEL_D, WEIGHT, FEATURE_VECTOR])
-    settings.fit(two.coalesce(1), {settings.maxIter: 1, settings.maxDepth: 1}).save(f"{folder}/form")
-    header = json.loads(spark.read.text(f"{folder}/form/metadata").first().value)
+    header = json.loads(form[0])
     header["numTrees"] = params.n_estimators
-    header["paramMap"] |= {"maxIter": params.n_estimators, "maxDepth": params.max_depth}
+    header["paramMap"] |= {"maxIter": params.n_estimators, "maxDepth": params.max_depth, "stepSize": params.learning_rate,
+                           "subsamplingRate": params.subsample, "maxBins": MAX_BINS, "seed": seed}
     spark.createDataFrame([(json.dumps(header),)], "value string").coalesce(1).write.text(f"{folder}/booster/metadata")
-    index, description, _ = spark.read.parquet(f"{folder}/form/treesMetadata").columns
-    one = spark.read.parquet(f"{folder}/form/treesMetadata").first()[description]
-    spark.range(0, params.n_estimators, 1, 1).select(
-        F.col("id").cast("int").alias(index), F.lit(one).alias(description), F.lit(1.0).alias("_3")).write.parquet(f"{folder}/booster/treesMetadata")
+    spark.range(0, params.n_estimators, 1, 1).select(F.col("id").cast("int").alias("_1"), F.lit(form[1]).alias("_2"), F.lit(1.0).alias("_3")) \
+        .write.parquet(f"{folder}/booster/treesMetadata")
 
     half, leaf = F.col("value") / 2, F.col("left") < 0
     threshold = F.when(leaf, F.array().cast("array<double>")).otherwise(F.array("threshold"))
@@ -104,6 +106,7 @@ class TrainingInput:
     features: tuple[str, ...]
     medians: dict[str, float]
     scale_pos_weight: float
+    form: tuple[str, str]
 
 
 def prepare_training(train: DataFrame, features: Sequence[str], label: str,
@@ -123,7 +126,7 @@ def prepare_training(train: DataFrame, features: Sequence[str], label: str,
                           F.when(F.col(label) == 1, F.lit(spw)).otherwise(F.lit(1.0)).alias(WEIGHT))
              .orderBy("_order", LABEL_D, *features).limit(rows).drop("_order").coalesce(1).persist())
     frame.count()
-    return TrainingInput(frame, tuple(features), medians, spw)
+    return TrainingInput(frame, tuple(features), medians, spw, booster_form(train.sparkSession, 2 * len(features)))
 
 
 def fit(ti: TrainingInput, params: BoostParams, seed: int = 42, scratch: str | None = None) -> PipelineModel:
@@ -140,7 +143,7 @@ def fit(ti: TrainingInput, params: BoostParams, seed: int = 42, scratch: str | N
 
     rows = assemble.transform(impute.transform(ti.frame)).select(vector_to_array(FEATURE_VECTOR).alias("x"), LABEL_D, WEIGHT)
     folder = scratch or new_workspace(spark, "trees")
-    booster = as_booster(spark, rows.mapInPandas(grow, boosting.NODE_SCHEMA), params, 2 * len(ti.features), seed, folder)
+    booster = as_booster(spark, rows.mapInPandas(grow, boosting.NODE_SCHEMA), params, ti.form, seed, folder)
     return PipelineModel(stages=[impute, assemble, booster])
 
 
