@@ -52,6 +52,7 @@ class Lattice:
         self.bytes = [pieces.get(f"<0x{b:02X}>", -20.0) for b in range(256)]
         # Every prefix of a piece is a key, so that a search can stop where no piece goes on.
         self.prefixes = dict.fromkeys(p[:k] for p in pieces for k in range(1, len(p))) | pieces
+        self.chances = {p: 0.0 if w is None else exp(w) for p, w in self.prefixes.items()}
 
     def forward(self, text: str, arcs: list | None = None) -> list[float]:
         """Log probability of reaching each position of `text` over all paths; `arcs` gets (start, end, weight)."""
@@ -81,9 +82,33 @@ class Lattice:
     def expected_pieces(self, word: str) -> Iterator[tuple[str, float]]:
         """How often each piece occurs in `word`, averaged over all segmentations."""
         text, arcs = START + word, []
+        n, find = len(text), self.chances.get
+        total = [1.0] + [0.0] * n
+        for i in range(n):
+            here = total[i]
+            for j in range(i + 1, n + 1):
+                chance = find(text[i:j])
+                if j == i + 1 and not chance:
+                    total[j] += here * exp(sum(self.bytes[b] for b in text[i].encode()))
+                if chance is None:
+                    break
+                if chance:
+                    total[j] += here * chance
+                    arcs.append((i, j, chance))
+        if total[n] < 1e-200:  # plain probabilities are faster, but too small for a double in a long word
+            yield from self._expected_in_long(text)
+            return
+        onward = [0.0] * n + [1 / total[n]]  # probability of the rest of the word, as a share of the whole word's
+        for i, j, chance in reversed(arcs):
+            rest = chance * onward[j]
+            onward[i] += rest
+            yield text[i:j], total[i] * rest
+
+    def _expected_in_long(self, text: str) -> Iterator[tuple[str, float]]:
+        arcs = []
         total = self.forward(text, arcs)
         through = [0.0] * len(text) + [1.0]  # share of the word's probability that runs through a position
-        for i, j, weight in sorted(arcs, key=lambda arc: -arc[1]):
+        for i, j, weight in reversed(arcs):
             share = through[j] * exp(total[i] + weight - total[j])
             through[i] += share
             yield text[i:j], share
@@ -201,8 +226,8 @@ def score_texts(docs: DataFrame, pieces: dict[str, float], train: Column | None
     total, kinds = total + ends, kinds + (ends > 0)
     new = (once + 1) / (total + 2)
     is_frequent = F.col("n") >= max(1.0, total * FREQUENT_SHARE)
-    frequent_words = counted.filter(is_frequent).select("word").repartition(spark.sparkContext.defaultParallelism)
-    pieces = spark.sparkContext.broadcast(adapt_pieces(frequent_words, pieces))
+    known_words = counted.filter("n > 0").select("word").repartition(spark.sparkContext.defaultParallelism)
+    pieces = spark.sparkContext.broadcast(adapt_pieces(known_words, pieces))
     words = scratch.save(counted.mapInArrow(_weigh(pieces), "word binary, n long, lattice double"), "words")
     scratch.drop("counts")
 

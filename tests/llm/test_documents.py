@@ -114,6 +114,21 @@ def test_lattice_adds_up_all_segmentations(docs):
         assert np.isfinite(r.score) and r.score < 0
 
 
+def test_rare_words_count_in_the_fit(docs, monkeypatch):
+    pieces = {"▁": -1.0} | {a: -2.0 for a in "abcdefgh"} | {a + b: -5.0 for a in "abcdefgh" for b in "abcdefgh"}
+    scores = []
+    for share in (lattice_lm.FREQUENT_SHARE, 0.01):  # decides how words are looked up, not what they score
+        monkeypatch.setattr(lattice_lm, "FREQUENT_SHARE", share)
+        scores.append(sorted(r.score for r in lattice_lm.score_texts(docs, pieces).collect()))
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
+@pytest.mark.parametrize("word", ["abba", "ab" * 2000])
+def test_expected_pieces_cover_the_word(word):
+    pieces = {"▁": -1.0, "▁a": -2.0, "a": -1.5, "b": -2.5, "ab": -3.0}
+    assert sum(len(p) * n for p, n in lattice_lm.Lattice(pieces).expected_pieces(word)) == pytest.approx(len(word) + 1)
+
+
 def test_pair_weights_equal_the_sum_over_pairs():
     rng = np.random.default_rng(0)
     x, v = rng.normal(size=(3, 6)), rng.normal(size=(6, 4))
