@@ -66,6 +66,8 @@ class Lattice:
                 if j == i + 1 and not weight:  # a character that is no piece is spelt in bytes
                     spelt = sum(self.bytes[b] for b in part.encode())
                     total[j] = here + spelt if total[j] == -inf else np.logaddexp(total[j], here + spelt)
+                    if arcs is not None:
+                        arcs.append((i, j, spelt))
                 if weight is False:
                     break
                 if weight is None:
@@ -89,7 +91,9 @@ class Lattice:
             for j in range(i + 1, n + 1):
                 chance = find(text[i:j])
                 if j == i + 1 and not chance:
-                    total[j] += here * exp(sum(self.bytes[b] for b in text[i].encode()))
+                    spelt = exp(sum(self.bytes[b] for b in text[i].encode()))
+                    total[j] += here * spelt
+                    arcs.append((i, j, spelt))
                 if chance is None:
                     break
                 if chance:
@@ -102,7 +106,8 @@ class Lattice:
         for i, j, chance in reversed(arcs):
             rest = chance * onward[j]
             onward[i] += rest
-            yield text[i:j], total[i] * rest
+            if find(text[i:j]):  # not a character spelt in bytes
+                yield text[i:j], total[i] * rest
 
     def _expected_in_long(self, text: str) -> Iterator[tuple[str, float]]:
         arcs = []
@@ -111,7 +116,8 @@ class Lattice:
         for i, j, weight in reversed(arcs):
             share = through[j] * exp(total[i] + weight - total[j])
             through[i] += share
-            yield text[i:j], share
+            if self.chances.get(text[i:j]):
+                yield text[i:j], share
 
 
 def in_training(doc_id: str = "doc_id") -> Column:

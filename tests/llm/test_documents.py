@@ -127,6 +127,8 @@ def test_rare_words_count_in_the_fit(docs, monkeypatch):
 def test_expected_pieces_cover_the_word(word):
     pieces = {"▁": -1.0, "▁a": -2.0, "a": -1.5, "b": -2.5, "ab": -3.0}
     assert sum(len(p) * n for p, n in lattice_lm.Lattice(pieces).expected_pieces(word)) == pytest.approx(len(word) + 1)
+    spelt = lattice_lm.Lattice(pieces).expected_pieces(word + "é")  # no piece holds its last character
+    assert sum(len(p) * n for p, n in spelt) == pytest.approx(len(word) + 1)
 
 
 def test_pair_weights_equal_the_sum_over_pairs():
