@@ -21,7 +21,10 @@ DATE = r"(?<![0-9A-Za-z/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9
 PHONE = r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
 CARD = r"(?<![0-9A-Za-z.+-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z]|[.-][0-9])"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
-ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, SECRET, CARD))
+#: The usual groups of a card number, sought from every group of digits on: dates or codes may stand beside it.
+GROUPED_CARD = (r"(?<![0-9A-Za-z.+-])(?=((?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})"
+                r"(?![0-9A-Za-z]|\.[0-9])))")
+OTHERS = "|".join((EMAIL, ADDRESS, DATE, PHONE, SECRET))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -67,12 +70,23 @@ def _check_sum(digits: Column) -> Column:
         c.cast("int") * 2 - F.when(c.cast("int") > 4, 9).otherwise(0))), F.lit(0), lambda a, b: a + b)
 
 
+def _digits(number: Column) -> Column:
+    return F.regexp_replace(number, "[ -]", "")
+
+
+def _private(text: Column) -> Column:
+    """A pattern for the personal data in `text`: its valid card numbers, and all that `OTHERS` matches."""
+    found = F.concat(*[F.regexp_extract_all(text, F.lit(p), F.lit(1)) for p in (f"({CARD})", GROUPED_CARD)])
+    cards = F.filter(F.array_distinct(found), lambda c: _check_sum(_digits(c)) % 10 == 0)
+    return _let(cards, lambda c: F.when(F.size(c) > 0, F.concat(
+        F.lit("(?<![0-9A-Za-z.+-])(?:"), F.array_join(c, "|"), F.lit(f")(?![0-9A-Za-z])|{OTHERS}"))).otherwise(OTHERS))
+
+
 def _card(number: Column, key: str) -> Column:
     """Valid card numbers become other valid ones; numbers that fail the check are no card numbers and stay."""
-    digits = F.regexp_replace(number, "[ -]", "")
     changed = _characters(F.substring(number, F.lit(1), F.length(number) - 1), f"{key}|card")
     with_check = _let(changed, lambda c: F.concat(c, F.pmod(-_check_sum(F.concat(F.regexp_replace(c, "[ -]", ""), F.lit("0"))), F.lit(10)).cast("string")))
-    return F.when(_check_sum(digits) % 10 == 0, with_check).otherwise(number)
+    return F.when(_check_sum(_digits(number)) % 10 == 0, with_check).otherwise(number)
 
 
 def _address(address: Column, key: str) -> Column:
@@ -95,7 +109,7 @@ def _date(date: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that matched `ANY`; values that fail their format's check stay as they are."""
+    """The pseudonym of one value that matched `OTHERS` or `CARD`; values that fail their format's check stay as they are."""
     def whole(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
@@ -116,9 +130,10 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     pseudonyms under one `key`.
     """
     text = F.col(column)
-    rows = docs.withColumn("_found", F.coalesce(F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)), F.array().cast("array<string>")))
+    rows = docs.withColumn("_private", _private(text))
+    rows = rows.withColumn("_found", F.coalesce(F.regexp_extract_all(text, "_private", F.lit(0)), F.array().cast("array<string>")))
     rows = rows.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
-    joined = F.array_join(F.flatten(F.zip_with(F.split(text, ANY), "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    joined = F.array_join(F.flatten(F.zip_with(F.split(text, F.col("_private")), "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
     return (rows.withColumn("n_replaced", changed.cast("long"))
-            .withColumn(column, F.when(F.col("n_replaced") > 0, joined).otherwise(text)).drop("_found", "_new"))
+            .withColumn(column, F.when(F.col("n_replaced") > 0, joined).otherwise(text)).drop("_private", "_found", "_new"))

@@ -164,6 +164,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert moved.filter(~F.col("p").rlike("^2[0-3][0-9]{2}-[0-9]{2}-[0-9]{2}$")).count() == 0
 
 
+def test_card_numbers_beside_other_digits(spark):
+    # Card numbers, dates and codes made up for the test.
+    texts = ["4111 1111 1111 1111 12/25", "4111111111111111 123", "2024 4111 1111 1111 1111", "123456 4111 1111 1111 1111",
+             "4111 1111 1111 1111 5500 0000 0000 0004", "4111 1111 1111 1112 12/25"]
+    rows = pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "key").orderBy("id").collect()
+    assert [r.n_replaced for r in rows] == [1, 1, 1, 1, 2, 0]
+    assert rows[0].text.endswith(" 12/25") and rows[1].text.endswith(" 123") and rows[2].text.startswith("2024 ")
+    assert rows[0].text[:19] == rows[2].text[5:] == rows[3].text[7:] == rows[4].text[:19] != texts[0][:19]
+
+
 @pytest.mark.parametrize("operator", [
     minhash_dedup.near_duplicates, line_dedup.drop_shared_lines, mixing.mix_sources, lambda d: bpe.encode_texts(d, {bytes([b]): b for b in range(256)}),
     lambda d: lattice_lm.score_texts(d, {"▁a": -1.0}), lambda d: pseudonyms.pseudonymize(d, "key")])
