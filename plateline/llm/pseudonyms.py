@@ -18,7 +18,11 @@ DAYS = (189, 773)  # their product is the number of days in 400 years, after whi
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 ADDRESS = r"(?<![0-9A-Za-z.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9A-Za-z]|\.[0-9])"
 DATE = r"(?<![0-9A-Za-z/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9A-Za-z]|[/.-][0-9])"
-PHONE = r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
+#: North American numbers, then others from a plus sign on, with or without an area code in brackets.
+PHONE = (r"(?<![0-9A-Za-z+])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+         r"|\+[1-9](?:[ .-]?[0-9]){7,14}|\+[1-9][0-9]{0,2}[ .-]?\([0-9]{1,4}\)(?:[ .-]?[0-9]){6,10})(?![0-9A-Za-z])")
+#: A country code ends at a separator, or else where the numbering plan ends it.
+COUNTRY = r"\+(?:[0-9]{1,3}(?=[ .(-])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})[ .-]?"
 CARD = r"(?<![0-9A-Za-z.+-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z]|[.-][0-9])"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 #: The usual groups of a card number, sought from every group of digits on: dates or codes may stand beside it.
@@ -114,7 +118,7 @@ def pseudonym(value: Column, key: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
     name = F.substring_index(value, "@", 1)
-    phone = F.regexp_extract(value, r"^(\+[0-9]{1,3}[ .-]?)?(.*)$", 1)
+    phone = F.regexp_extract(value, f"^(?:{COUNTRY})?", 0)
     return (F.when(value.contains("@"), F.concat(_characters(name, f"{key}|email"), F.lit("@"), F.substring_index(value, "@", -1)))
             .when(whole(ADDRESS), _address(value, key)).when(whole(DATE), _date(value, key))
             .when(whole(PHONE), F.concat(phone, _characters(F.substring(value, F.length(phone) + 1, F.length(value)), f"{key}|phone")))

@@ -164,6 +164,15 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert moved.filter(~F.col("p").rlike("^2[0-3][0-9]{2}-[0-9]{2}-[0-9]{2}$")).count() == 0
 
 
+def test_phone_numbers_of_other_countries(spark):
+    # Phone numbers made up for the test, with the part that stays.
+    numbers = {"+49 30 12345678": "+49 ", "+33 6 12 34 56 78": "+33 ", "+34 612 345 678": "+34 ", "+1 325 555 8094": "+1 ", "+13255558094": "+1",
+               "+4930123456": "+49", "+44 (0)20 7946 0958": "+44 (", "325 555 8094": ""}
+    rows = pseudonyms.pseudonymize(spark.createDataFrame([(n, f"call {n}, please") for n in numbers], "number string, text string"), "key").collect()
+    for r in rows:
+        assert r.n_replaced == 1 and r.number not in r.text and r.text.startswith("call " + numbers[r.number]) and r.text.endswith(", please")
+
+
 def test_card_numbers_beside_other_digits(spark):
     # Card numbers, dates and codes made up for the test.
     texts = ["4111 1111 1111 1111 12/25", "4111111111111111 123", "2024 4111 1111 1111 1111", "123456 4111 1111 1111 1111",
