@@ -22,8 +22,10 @@ def _with_text_of(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model, trained on the labelled ones, scores below 0.7."""
+    """Drop documents that the quality model, trained on the labelled ones, scores below 0.7; without labelled ones keep all."""
     model = quality.train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not model["rows"]:
+        return docs
     return quality.score_quality(docs, model).filter("score >= 0.7").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

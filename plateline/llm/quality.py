@@ -68,7 +68,7 @@ def fit(x: np.ndarray, label: np.ndarray, steps: int = 150, rate: float = 0.02,
             spreads[k] = 0.99 * spreads[k] + 0.01 * g ** 2
             change = means[k] / (1 - 0.9 ** step) / (np.sqrt(spreads[k] / (1 - 0.99 ** step)) + 1e-8)
             model[k] = np.float32(model[k] - rate / (10 if k != "bias" else 1) * change)
-    return model | {"centre": centre, "scale": scale}
+    return model | {"centre": centre, "scale": scale, "rows": len(x)}
 
 
 def predict(x: np.ndarray, model: dict) -> np.ndarray:
@@ -79,10 +79,10 @@ def predict(x: np.ndarray, model: dict) -> np.ndarray:
 def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> dict:
     """Fit the machine on texts of `docs` whose doc_id has a quality label (0 or 1) in `labels`.
 
-    At most `rows` labels are used, the first by a hash of doc_id; contradictory labels count as 0, null
-    ones not at all. Without any labelled text every score is one half.
+    At most `rows` labels of these texts are used, the first by a hash of doc_id; contradictory labels count
+    as 0, null ones not at all. Without any labelled text every score is one half, and the model's `rows` is 0.
     """
-    chosen = (labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("_label"))
+    chosen = (labels.filter("doc_id is not null and quality is not null").join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("quality").alias("_label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     Scratch(docs.sparkSession, "quality")
 

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from plateline.llm import bpe, lattice_lm, line_dedup, minhash_dedup, mixing, pseudonyms, quality
 
 SCHEMA = "doc_id long, text string, source string, _size int, block string"
@@ -164,6 +165,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert moved.filter(~F.col("p").rlike("^2[0-3][0-9]{2}-[0-9]{2}-[0-9]{2}$")).count() == 0
 
 
+def test_labels_of_other_documents_take_no_places(spark, docs, scratch_dir):
+    others = spark.range(1000, 3000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    own = docs.filter("doc_id < 20").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")).distinct()
+    assert quality.train_quality_model(docs, others.unionByName(own), rows=10)["rows"] >= 10
+    others.write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, docs, scratch_dir).count() == docs.count()
+
+
 def test_phone_numbers_of_other_countries(spark):
     # Phone numbers made up for the test, with the part that stays.
     numbers = {"+49 30 12345678": "+49 ", "+33 6 12 34 56 78": "+33 ", "+34 612 345 678": "+34 ", "+1 325 555 8094": "+1 ", "+13255558094": "+1",
