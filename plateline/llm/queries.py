@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plateline.llm import bpe, lattice_lm, line_dedup, minhash_dedup, mixing, pseudonyms, quality, vector_dedup, vector_search
+from plateline.llm import bpe, lattice_lm, line_dedup, minhash_dedup, mixing, packing, pseudonyms, quality, vector_dedup, vector_search
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,9 @@ def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of every document, with a tenth of them held out of the word counts."""
     pieces = lattice_lm.piece_weights(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return lattice_lm.likelihood_report(_table(spark, sf_dir, "documents"), pieces)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document's tokens lie when all documents are packed into sequences of 4,096 tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return packing.packing_digest(_table(spark, sf_dir, "documents"), f.read())
