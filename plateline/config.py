@@ -166,6 +166,9 @@ class FlowConfig:
     key: tuple[str, ...] = KEY
     features: tuple[str, ...] = FEATURES
     params_grid: SearchSpace = field(default_factory=SearchSpace)
+    #: Slices of the silver and gold tables when they are created: by month or day, each in so many buckets.
+    slice_grain: str = "month"
+    slice_buckets: int = 4
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -186,6 +189,10 @@ class FlowConfig:
     def gold(self) -> str:
         return self.path("gold")
 
+    @property
+    def run_log(self) -> str:
+        return self.path("flow_runs")
+
     @property
     def headers(self) -> str:
         return self.path("bronze_headers")

@@ -48,17 +48,23 @@ def split_header(line: Column) -> Column:
     return F.split(strip_cr(line), ",", -1)
 
 
+def unique_names(header: Column) -> Column:
+    """Header names with a number added to repeated ones, the first that no other column has: `Notes`, `Notes#2`."""
+    def add(names: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(2), 2 * F.size(header) + 1), lambda k: F.concat(name, F.lit("#"), k))
+        free = F.filter(numbered, lambda other: ~F.array_contains(names, other) & ~F.array_contains(header, other))
+        return F.concat(names, F.array(F.when(F.array_contains(names, name), free[0]).otherwise(name)))
+
+    return F.aggregate(header, F.array().cast("array<string>"), add)
+
+
 def bind_cells(header: Column, cells: Column) -> Column:
     """Map each header name to its cell by position (map<string,string>).
 
-    Extra cells are dropped; missing and empty cells become null. A repeated header
-    name keeps its cell under the name and its number: `Notes`, `Notes#2`.
+    Extra cells are dropped; missing and empty cells become null. Repeated names are
+    numbered, so every column keeps its cells.
     """
-    def number(name: Column, i: Column) -> Column:
-        return F.size(F.filter(F.slice(header, F.lit(1), i + 1), lambda other: other == name))
-
-    numbered = F.transform(header, lambda name, i: F.when(number(name, i) > 1, F.concat(name, F.lit("#"), number(name, i))).otherwise(name))
-    names = F.when(F.size(F.array_distinct(header)) < F.size(header), numbered).otherwise(header)
+    names = F.when(F.size(F.array_distinct(header)) < F.size(header), unique_names(header)).otherwise(header)
     values = F.transform(header, lambda _h, i: F.nullif(F.try_element_at(cells, i + 1), F.lit("")))
     return F.map_from_arrays(names, values)
 
@@ -79,6 +85,12 @@ def parse_date(text: Column) -> Column:
     return F.when(four_digit_year, F.try_to_date(text, _DATE_FORMAT))
 
 
+def with_full_year(text: Column) -> Column:
+    """M/d/yy text with the year written as 20yy, if that is a real calendar day; else null."""
+    full = F.regexp_replace(text, r"^([0-9]{1,2}/[0-9]{1,2}/)([0-9]{2})$", "$120$2")
+    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$") & parse_date(full).isNotNull(), full)
+
+
 def _guarded_cast(text: Column, pattern: str, type_name: str) -> Column:
     return F.when(text.rlike(pattern), F.trim(text).try_cast(type_name))
 

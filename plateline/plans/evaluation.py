@@ -108,14 +108,13 @@ def gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_gold(gold)
 
 
-def summarise_gold(gold: DataFrame) -> DataFrame:
-    """taken_pitches, accuracy and avg_pred_prob over labelled gold rows."""
+def summarise_gold(gold: DataFrame, digits: int | None = 3) -> DataFrame:
+    """taken_pitches, accuracy and avg_pred_prob over labelled gold rows; means are rounded unless `digits` is None."""
     labelled = gold.where(F.col("actual_is_strike").isNotNull())
-    return labelled.agg(
-        F.count(F.lit(1)).alias("taken_pitches"),
-        F.round(F.avg(F.when(F.col("predicted_is_strike") == F.col("actual_is_strike"), 1.0).otherwise(0.0)), 3)
-        .alias("accuracy"),
-        F.round(F.avg("strike_probability"), 3).alias("avg_pred_prob"))
+    right = F.avg(F.when(F.col("predicted_is_strike") == F.col("actual_is_strike"), 1.0).otherwise(0.0))
+    means = {"accuracy": right, "avg_pred_prob": F.avg("strike_probability")}
+    return labelled.agg(F.count(F.lit(1)).alias("taken_pitches"),
+                        *[(m if digits is None else F.round(m, digits)).alias(name) for name, m in means.items()])
 
 
 GOLD_SUMMARY_SQL = f"""WITH {SCORED_CTE}

@@ -247,9 +247,3 @@ d AS (SELECT CAST(floor(greatest(abs(plate_loc_side) - 0.71, 1.5 - plate_loc_hei
 SELECT edge_bin, edge_bin * CAST(0.1 AS DOUBLE) AS distance_lo, CAST(count(*) AS BIGINT) AS taken,
   CAST(sum(is_strike) AS BIGINT) AS strikes, sum(is_strike) / count(*) AS strike_rate
 FROM d GROUP BY edge_bin"""
-
-
-def median_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature medians over taken pitches as one wide row (0 for a feature with no values)."""
-    return stats.median_row(feature_medians(spark, data_dir), FEATURES)
-

@@ -56,28 +56,9 @@ def data_lines(lines: DataFrame, file_col: str = "file_id",
     return body.join(h, file_col, "inner").withColumn("data", bind_cells(F.col("header"), F.col("cells")))
 
 
-def typed_columns(data: Column, fields: Sequence[tuple[str, str, str]] = config.TYPED_FIELDS) -> list[Column]:
-    """The 56 typed silver columns read from a record map by CSV name."""
-    return [typed_value(data[csv_name], type_name).alias(name) for csv_name, name, type_name in fields]
-
-
-def cast_records(df: DataFrame, keep: Sequence = (), data_col: str = "data",
-                 fields: Sequence[tuple[str, str, str]] = config.TYPED_FIELDS) -> DataFrame:
-    """Typed fields of each record map: *keep, then the 56 silver fields in silver order.
-
-    Cells are pulled out in one projection and cast in the next, which keeps each
-    generated method small enough for whole-stage code generation.
-    """
-    keep_cols = [F.col(c) if isinstance(c, str) else c for c in keep]
-    raw = df.select(*keep_cols, *[F.col(data_col)[csv].alias(f"_cell{k}") for k, (csv, _, _) in enumerate(fields)])
-    kept = [c for c in raw.columns if not c.startswith("_cell")]
-    return raw.select(*kept, *[typed_value(F.col(f"_cell{k}"), t).alias(name)
-                               for k, (_, name, t) in enumerate(fields)])
-
-
 def cast_map_by_position(df: DataFrame, keep: Sequence = (), data_col: str = "data",
                          fields: Sequence[tuple[str, str, str]] = config.TYPED_FIELDS) -> DataFrame:
-    """cast_records for record maps, reading values by position in the map's key order.
+    """Typed fields of each record map, in silver order after `keep`, read by position in the map's key order.
 
     A record map keeps its file's header order, so one scan of its keys per field
     replaces the map lookups; the generated code stays small and fast.
@@ -98,7 +79,7 @@ def cell_of(cells: Column, positions: Column, k: int) -> Column:
 def cast_cells(df: DataFrame, keep: Sequence = (),
                fields: Sequence[tuple[str, str, str]] = config.TYPED_FIELDS,
                cells_col: str = "cells", positions_col: str = "positions") -> DataFrame:
-    """Like cast_records, but reads cells by header position instead of by map lookup.
+    """Typed fields of each line's cells, in silver order after `keep`, read by header position.
 
     Cells are pulled out in one projection and cast in the next, which keeps each
     generated method small enough for whole-stage code generation.

@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plateline import config
 from plateline.config import FlowConfig
 from plateline.operators.scorers import FixedScorer
-from plateline.streaming import flow, stages
+from plateline.functions.cells import bind_cells, with_full_year
+from plateline.sources.tables import read_growing_table, widen_table
+from plateline.streaming import flow, repair, stages
 
 # Made-up pitch exports: two header versions, CRLF endings, quoted notes and an overflow cell.
 STANDARD = ",".join(config.STANDARD_CSV_FIELDS)
@@ -107,3 +111,83 @@ def test_late_files_and_repeated_header_names_arrive(spark):
     assert flow.ingest(spark, cfg, landing)["bronze_rows"] == 2
     late = spark.read.parquet(cfg.bronze).where(F.col("data")["PitchNo"] == "2").first()["data"]
     assert (late["Memo"], late["Memo#2"]) == ("first", "second")
+
+
+def test_repeated_header_names_never_clash(spark):
+    cells = ["1", "2", "3", "4"]
+    for header, names in ((["A", "A", "A#2", "A"], ["A", "A#3", "A#2", "A#4"]), (["A", "A", "A", "B"], ["A", "A#2", "A#3", "B"])):
+        row = spark.createDataFrame([(header, cells)], "h array<string>, c array<string>").select(bind_cells(F.col("h"), F.col("c")).alias("m")).first()
+        assert row["m"] == dict(zip(names, cells))
+
+
+def test_bronze_takes_a_further_column_and_keeps_older_records(spark):
+    root = tempfile.mkdtemp(prefix="plateline-widen-")
+    landing, cfg = f"{root}/landing", FlowConfig(root=f"{root}/ws")
+
+    def run(columns):
+        return stages.ingest_bronze(spark, landing, cfg.bronze, cfg.headers, cfg.checkpoint("bronze"), columns=columns)
+
+    _write(f"{landing}/g1.csv", STANDARD, [_pitch(1, "BallCalled"), _pitch(1, "BallCalled")])
+    assert run({}) == 1
+    before = spark.read.parquet(cfg.bronze).drop("data").collect()
+    assert run({"line_no": F.col("line_no")}) == 0
+    assert [r.line_no for r in read_growing_table(spark, cfg.bronze).collect()] == [None, None]
+    _write(f"{landing}/g2.csv", STANDARD, [_pitch(2, "BallCalled"), _pitch(3, "InPlay")])
+    assert run({"line_no": F.col("line_no")}) == 1
+    rows = read_growing_table(spark, cfg.bronze)
+    assert sorted(((r["data"]["PitchNo"], r.line_no) for r in rows.collect()), key=str) == [("1", None), ("1", None), ("2", 1), ("3", 2)]
+    assert rows.where("line_no IS NULL").select(*before[0].asDict()).collect() == before
+    with pytest.raises(ValueError, match="line_no"):
+        widen_table(spark, cfg.bronze, T.StructType([T.StructField("line_no", T.StringType())]))
+
+
+def test_two_digit_years_are_real_days(spark):
+    dates = [("3/7/24", "3/7/2024"), ("2/30/24", None), ("3/7/2024", None), ("", None), (None, None), ("x3/7/24", None)]
+    rows = spark.createDataFrame(dates, "text string, expected string").withColumn("full", with_full_year(F.col("text"))).collect()
+    assert all(r.full == r.expected for r in rows)
+
+
+def test_repaired_dates_leave_no_rows_without_date(spark):
+    root = tempfile.mkdtemp(prefix="plateline-repair-")
+    landing, cfg = f"{root}/landing", FlowConfig(root=f"{root}/ws", slice_grain="day", slice_buckets=2)
+    # Made-up exports: pitches 1 and 2 with a short year, over an undated pitch 1 and under a newer dated pitch 2.
+    _write(f"{landing}/a.csv", STANDARD, [_pitch(1, "BallCalled", Date="someday"), _pitch(5, "InPlay", Date="")])
+    _write(f"{landing}/b.csv", STANDARD, [_pitch(1, "StrikeCalled", Date="4/5/24"), _pitch(2, "BallCalled", Date="4/5/24")])
+    _write(f"{landing}/c.csv", STANDARD, [_pitch(2, "InPlay")])
+    for k, name in enumerate("abc"):
+        os.utime(f"{landing}/{name}.csv", (1e9 + k, 1e9 + k))
+    flow.ingest(spark, cfg, landing)
+    flow.score(spark, cfg, scorer=FixedScorer("fixed"))
+    slices = {r[0] for r in spark.read.parquet(cfg.silver).select("key_slice").distinct().collect()}
+    assert any(s.startswith("20240405-") for s in slices)
+
+    def silver():
+        return sorted((str(r.game_date), r.pitch_of_pa, r.pitch_call) for r in stages.silver_table(spark, cfg.silver).collect())
+
+    assert silver() == [("2024-04-05", 2, "InPlay"), ("None", 1, "StrikeCalled"), ("None", 2, "BallCalled"), ("None", 5, "InPlay")]
+    expected = [("2024-04-05", 1, "StrikeCalled"), ("2024-04-05", 2, "InPlay"), ("None", 1, "BallCalled"), ("None", 5, "InPlay")]
+    for _ in range(2):
+        assert repair.repair_short_dates(spark, cfg) == {"repaired": 2, "quarantined": 1}
+        assert silver() == expected
+    flow.score(spark, cfg, scorer=FixedScorer("fixed"))
+    assert sorted((str(r.game_date), r.pitch_of_pa, r.pitch_call) for r in stages.gold_table(spark, cfg.gold).collect()) == expected
+
+
+def test_scheduled_runs_need_a_prod_model_and_score_only_changes(spark):
+    root = tempfile.mkdtemp(prefix="plateline-scheduled-")
+    landing, cfg = f"{root}/landing", FlowConfig(root=f"{root}/ws")
+    _write(f"{landing}/g1.csv", STANDARD, [_pitch(1, "StrikeCalled"), _pitch(2, "BallCalled", side="2.0"), _pitch(2, "BallCalled", side="2.0")])
+    with pytest.raises(LookupError):
+        flow.scheduled_run(spark, cfg, landing)
+    flow.store_of(spark, cfg).set_alias(cfg.model_name, config.PROD_ALIAS, 7)
+
+    def run():
+        return flow.scheduled_run(spark, cfg, landing, lambda v: FixedScorer(str(v))).orderBy("run").collect()
+
+    run()
+    _write(f"{landing}/g2.csv", STANDARD, [_pitch(2, "InPlay"), _pitch(3, "BallCalled", side="2.0")])
+    run()
+    log = run()
+    assert [(r.run, r.new_files, r.bronze_rows, r.silver_rows, r.scored_rows, r.gold_rows, r.taken_pitches) for r in log] == [
+        (1, 1, 3, 2, 2, 2, 2), (2, 1, 5, 3, 2, 3, 2), (3, 0, 5, 3, 0, 3, 2)]
+    assert {r.model_version for r in log} == {"7"} and log[1].accuracy == 1.0 and log[1][4:] != log[2][4:] and log[1][7:] == log[2][7:]
