@@ -8,14 +8,16 @@ trained models, which pass their probability column instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline import config
 from plateline.functions.scoring import (FIXED_TREE_BASE_VALUE, actual_outcome, fixed_score,
-                                         fixed_tree_attributions, threshold_decision)
+                                         fixed_tree_attributions, no_nan, threshold_decision)
 from plateline.operators import attributions as attr
 from plateline.operators import metrics
+from plateline.operators.drift import feature_drift
+from plateline.operators.leaves import refit_leaves
 from plateline.plans.pitch_reports import SILVER_CTE, silver, taken
 
 KEY = list(config.KEY)
@@ -199,3 +201,70 @@ FROM i"""
 def attribution_beeswarm_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each taken pitch's attribution beside its feature value, with the feature's importance rank."""
     return attr.beeswarm_table(_fixed_long(spark, data_dir), KEY)
+
+
+#: Pitches before this day are the reference of the drift report, those from it on the current ones.
+DRIFT_CUT = "2025-01-01"
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of taken pitches has shifted since the reference period."""
+    return feature_drift(taken(spark, data_dir), FEATURES, F.col("game_date") >= F.lit(DRIFT_CUT).cast("date"))
+
+
+FEATURE_DRIFT_REPORT_SQL = f"""WITH {SILVER_CTE},
+d AS (SELECT *, game_date >= DATE '{DRIFT_CUT}' AS cur FROM taken WHERE game_date IS NOT NULL),
+n AS (SELECT count(*) FILTER (NOT cur) AS r, count(*) FILTER (cur) AS c FROM d),
+u AS (SELECT cur, unnest([{', '.join(repr(f) for f in FEATURES)}]) AS feature, unnest([{', '.join(FEATURES)}]) AS v FROM d),
+v AS (SELECT feature, v, count(*) FILTER (NOT cur) AS r, count(*) FILTER (cur) AS c
+      FROM u WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY feature, v),
+s AS (SELECT feature, sum(r) OVER w AS r, sum(c) OVER w AS c, sum(r) OVER a AS rs, sum(c) OVER a AS cs
+      FROM v WINDOW w AS (PARTITION BY feature ORDER BY v), a AS (PARTITION BY feature)),
+k AS (SELECT feature, any_value(rs) AS rs, any_value(cs) AS cs,
+             max(CASE WHEN rs > 0 AND cs > 0 THEN abs(r / rs - c / cs) END) AS ks FROM s GROUP BY feature),
+f AS (SELECT unnest([{', '.join(repr(f) for f in FEATURES)}]) AS feature)
+SELECT feature, CAST(coalesce(rs, 0) AS BIGINT) AS reference_present, CAST(coalesce(cs, 0) AS BIGINT) AS current_present,
+  CASE WHEN n.r > 0 THEN (n.r - coalesce(rs, 0)) / n.r END AS reference_missing,
+  CASE WHEN n.c > 0 THEN (n.c - coalesce(cs, 0)) / n.c END AS current_missing, ks AS ks_distance
+FROM f LEFT JOIN k USING (feature), n"""
+
+
+def _third(value: Column, low: float, high: float) -> Column:
+    return F.when(value < low, 0).when(value > high, 2).otherwise(1)
+
+
+def reg_lambda_leaf_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf values of three fixed trees over side, height and side again, for a weak, usual and strong penalty."""
+    rows = taken(spark, data_dir)
+    side, height = F.coalesce(no_nan(F.col("plate_loc_side")), F.lit(0.0)), F.coalesce(no_nan(F.col("plate_loc_height")), F.lit(2.5))
+    by_side, by_height = _third(side, -0.71, 0.71), _third(height, 1.5, 3.5)
+    labels = rows.agg(F.count_if(F.col("is_strike") == 1).alias("pos"), F.count_if(F.col("is_strike") == 0).alias("neg")).first()
+    strike_weight = labels["neg"] / labels["pos"] if labels["pos"] and labels["neg"] else 1.0
+    trees = rows.select("is_strike", by_side.alias("tree_0"), by_height.alias("tree_1"), by_side.alias("tree_2"),
+                        F.when(F.col("is_strike") == 1, strike_weight).otherwise(1.0).alias("w"))
+    return refit_leaves(trees, ["tree_0", "tree_1", "tree_2"], "is_strike", "w", [0.001, 1.0, 10.0])
+
+
+def _refit_steps_sql() -> str:
+    """For each tree its leaf sums from the margins so far, then the margins after it."""
+    steps = []
+    for t in range(3):
+        chance = "1 / (1 + exp(-m))"
+        steps.append(f"""v{t} AS (SELECT reg_lambda, {t} AS tree, t{t} AS leaf, count(*) AS rows, sum(w * ({chance} - is_strike)) AS g,
+  sum(w * {chance} * (1 - {chance})) AS h FROM m{t} GROUP BY ALL),
+m{t + 1} AS (SELECT m{t}.* REPLACE (m - 0.3 * g / (h + m{t}.reg_lambda) AS m)
+  FROM m{t} JOIN v{t} ON m{t}.reg_lambda = v{t}.reg_lambda AND t{t} = leaf)""")
+    return ",\n".join(steps)
+
+
+REG_LAMBDA_LEAF_REFIT_SQL = f"""WITH {SILVER_CTE},
+x AS (SELECT is_strike, CASE WHEN isnan(plate_loc_side) OR plate_loc_side IS NULL THEN 0.0 ELSE plate_loc_side END AS s,
+             CASE WHEN isnan(plate_loc_height) OR plate_loc_height IS NULL THEN 2.5 ELSE plate_loc_height END AS h,
+             sum(is_strike) OVER () AS pos, sum(1 - is_strike) OVER () AS neg FROM taken),
+m0 AS (SELECT is_strike, CASE WHEN is_strike = 1 AND pos > 0 AND neg > 0 THEN neg / pos ELSE 1.0::DOUBLE END AS w,
+              CASE WHEN s < -0.71 THEN 0 WHEN s > 0.71 THEN 2 ELSE 1 END AS t0,
+              CASE WHEN h < 1.5 THEN 0 WHEN h > 3.5 THEN 2 ELSE 1 END AS t1, t0 AS t2, reg_lambda, 0.0::DOUBLE AS m
+       FROM x, (SELECT unnest([0.001, 1, 10])::DOUBLE AS reg_lambda)),
+{_refit_steps_sql()}
+SELECT reg_lambda, tree, leaf, CAST(rows AS BIGINT) AS rows, g AS gradient_sum, h AS hessian_sum, -g / (h + reg_lambda) AS leaf_value
+FROM (SELECT * FROM v0 UNION ALL SELECT * FROM v1 UNION ALL SELECT * FROM v2)"""

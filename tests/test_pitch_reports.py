@@ -34,6 +34,8 @@ CASES = [
     (ev.accuracy_by_pitch_type, ev.ACCURACY_BY_PITCH_TYPE_SQL),
     (ev.tree_attributions, ev.TREE_ATTRIBUTIONS_SQL),
     (ev.attribution_importance, ev.ATTRIBUTION_IMPORTANCE_SQL),
+    (ev.feature_drift_report, ev.FEATURE_DRIFT_REPORT_SQL),
+    (ev.reg_lambda_leaf_refit, ev.REG_LAMBDA_LEAF_REFIT_SQL),
 ]
 
 
