@@ -8,11 +8,12 @@ Spark DataFrames; only counts, metrics and trees reach the driver.
 from __future__ import annotations
 
 import datetime as dt
-import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline import config
@@ -29,6 +30,9 @@ from plateline.session import new_workspace
 KEY = list(config.KEY)
 FEATURES = list(config.FEATURES)
 LABEL = config.LABEL
+METRICS = ("test_auc", "test_logloss", "test_brier", "test_accuracy")
+#: Parameters in the order of the run table.
+PARAMETERS = ("n_estimators", "max_depth", "min_child_weight", "learning_rate", "subsample", "colsample_bytree", "gamma", "reg_lambda")
 
 
 def split_taken(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -109,41 +113,35 @@ def prepare(spark: SparkSession, data_dir: str, seed: int = 42) -> Prepared:
     return Prepared(train, test, ti, n)
 
 
-def evaluate(model: PipelineModel, prep: Prepared, scratch: str | None = None) -> dict:
-    """Unweighted held-out metrics of a fitted model, and its diagnostics if there is a `scratch` folder for them.
-
-    The test split is scored once for all of them.
-    """
-    scored = mdl.predict_probability(model, prep.test.select(*FEATURES, LABEL)).select(LABEL, "strike_probability").persist()
+def evaluate(model: PipelineModel, test: DataFrame, diagnose: Callable[[DataFrame], None] | None = None) -> dict:
+    """Unweighted metrics of a fitted model on `test`; `diagnose` gets the same scored rows, so that they are scored once."""
+    scored = mdl.predict_probability(model, test.select(*FEATURES, LABEL)).select(LABEL, "strike_probability").persist()
     try:
         row = metrics.classification_metrics(scored, LABEL, "strike_probability").first()
-        out = {k: (None if row[k] is None else float(row[k])) for k in
-               ("test_auc", "test_logloss", "test_brier", "test_accuracy")}
-        return out | ({"diagnostics": diagnostics(model, prep, scored, scratch)} if scratch else {})
+        if diagnose:
+            diagnose(scored)
+        return {k: (None if row[k] is None else float(row[k])) for k in METRICS}
     finally:
         scored.unpersist()
 
 
-def diagnostics(model: PipelineModel, prep: Prepared, scored: DataFrame, scratch: str) -> dict:
-    """Calibration, attribution importance and zone surface of one fit, as small tables."""
-    spark = prep.test.sparkSession
-    cal = metrics.calibration_curve(scored, LABEL, "strike_probability", 10)
+def diagnostics(model: PipelineModel, prep: Prepared, scored: DataFrame, scratch: str) -> dict[str, DataFrame]:
+    """Calibration, attribution importance and zone surface of one fit."""
     shap = explain.tree_shap(model, prep.test, KEY, FEATURES, f"{scratch}/trees")
-    imp = importance(shap)
-    grid = explain.location_grid(prep.training.medians, FEATURES, spark, 60)
-    surface = explain.zone_surface(model, grid)
-    zone = surface.agg(
-        F.avg(F.when(F.col("in_nominal_zone"), F.col("strike_probability"))).alias("in_zone"),
-        F.avg(F.when((F.abs("plate_loc_side") >= 1.5) | (F.col("plate_loc_height") <= 1.0)
-                     | (F.col("plate_loc_height") >= 4.0), F.col("strike_probability"))).alias("far"))
-    return {"calibration": [r.asDict() for r in cal.orderBy("bin").collect()],
-            "importance": [r.asDict() for r in imp.orderBy("rank").collect()],
-            "zone": zone.first().asDict()}
+    grid = explain.location_grid(prep.training.medians, FEATURES, prep.test.sparkSession, 60)
+    return {"calibration": metrics.calibration_curve(scored, LABEL, "strike_probability", 10),
+            "importance": importance(shap), "zone_surface": explain.zone_surface(model, grid)}
 
 
-def fit_and_score(prep: Prepared, params: BoostParams, seed: int = 42, scratch: str | None = None) -> tuple[PipelineModel, dict]:
+def fit_and_score(prep: Prepared, params: BoostParams, seed: int = 42, store: ModelStore | None = None,
+                  run_id: int | None = None) -> tuple[PipelineModel, dict]:
+    """A fitted model and its held-out metrics. With a `store`, diagnostics are kept there under `run_id`."""
     model = mdl.fit(prep.training, params, seed)
-    return model, evaluate(model, prep, scratch)
+
+    def diagnose(scored: DataFrame) -> None:
+        store.save_diagnostics(run_id, diagnostics(model, prep, scored, f"{store.root}/fits/{run_id}"))
+
+    return model, evaluate(model, prep.test, diagnose if store else None)
 
 
 def fit_strike_classifier(spark: SparkSession, data_dir: str, params: BoostParams | None = None) -> DataFrame:
@@ -161,37 +159,28 @@ def fit_strike_classifier(spark: SparkSession, data_dir: str, params: BoostParam
         "test_accuracy double")
 
 
-def log_fits(store: ModelStore, parent_id: int, fits: list[tuple[str, tuning.Trial]], model_name: str, user: str,
-             started: dt.datetime) -> None:
-    """Log each named fit as a child run: parameters, metrics and, where there are any, diagnostics or the error."""
-    rows, notes = [], []
-    for name, t in fits:
-        run_id, m = parent_id + 1 + t.number, t.metrics or {}
-        rows.append((run_id, parent_id, name, model_name, user, t.status, started, t.number, *[
-            getattr(t.params, p) for p in ("n_estimators", "max_depth", "min_child_weight", "learning_rate", "subsample",
-                                           "colsample_bytree", "gamma", "reg_lambda")],
-            *[m.get(k) for k in ("test_auc", "test_logloss", "test_brier", "test_accuracy")]))
-        notes += [(run_id, json.dumps(m.get("diagnostics", {"error": m.get("error")}), default=float))] if {"diagnostics", "error"} & set(m) else []
-    store.log_runs(rows)
-    if notes:
-        store.spark.createDataFrame(notes, "run_id long, diagnostics string").write.mode("append").parquet(f"{store.root}/run_diagnostics")
-
-
-def run_search(spark: SparkSession, prep: Prepared, store: ModelStore, model_name: str, n_trials: int,
-               seed: int, workspace: str, with_diagnostics: bool,
-               space: SearchSpace | None = None) -> tuple[list[tuning.Trial], int]:
-    """The logged search: one parent run, one child run per trial."""
-    runs_seen = store.runs().agg(F.max("run_id")).first()[0] or 0
-    parent_id = int(runs_seen) + 1
-    user = spark.sql("SELECT current_user() AS u").first()["u"]
+def _run_row(run_id: int, parent_id: int | None, name: str | None, by: tuple[str, str], status: str, started: dt.datetime,
+             number: int | None, params: BoostParams | None, found: dict) -> tuple:
+    values = params.as_dict() if params else {}
+    return (run_id, parent_id, name, *by, status, started, number, *[values.get(p) for p in PARAMETERS], *[found.get(m) for m in METRICS])
+
+
+def run_search(spark: SparkSession, prep: Prepared, store: ModelStore, model_name: str, n_trials: int, seed: int,
+               with_diagnostics: bool, space: SearchSpace | None = None) -> tuple[list[tuning.Trial], int]:
+    """The logged search: one parent run with the best trial's parameters and AUC, one child run per trial."""
+    parent_id = int(store.runs().agg(F.max("run_id")).first()[0] or 0) + 1
+    by = (model_name, spark.sql("SELECT current_user() AS u").first()["u"])
     started = dt.datetime.now(dt.timezone.utc)
 
     def evaluate_trial(t: tuning.Trial) -> dict:
-        return fit_and_score(prep, t.params, seed, f"{workspace}/trials/{t.number}" if with_diagnostics else None)[1]
+        return fit_and_score(prep, t.params, seed, store if with_diagnostics else None, parent_id + 1 + t.number)[1]
 
     trials = tuning.search(evaluate_trial, n_trials, seed, space)
-    store.log_runs([(parent_id, None, "hpo", model_name, user, "FINISHED", started, None) + (None,) * 12])
-    log_fits(store, parent_id, [(f"trial-{t.number}", t) for t in trials], model_name, user, started)
+    finished = any(t.status == "FINISHED" for t in trials)
+    top = tuning.best(trials) if finished else tuning.Trial(-1, None, {}, "FAILED")
+    store.log_runs([_run_row(parent_id, None, "hpo", by, "FINISHED" if finished else "FAILED", started, None, top.params,
+                             {"test_auc": top.metrics.get("test_auc")})] + [
+        _run_row(parent_id + 1 + t.number, parent_id, None, by, t.status, started, t.number, t.params, t.metrics or {}) for t in trials])
     return trials, parent_id
 
 
@@ -201,7 +190,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 30
     store = ModelStore(spark, f"{ws}/registry")
     prep = prepare(spark, data_dir, seed)
     try:
-        trials, _ = run_search(spark, prep, store, config.DEFAULT_MODEL_NAME, n_trials, seed, ws, False)
+        trials, _ = run_search(spark, prep, store, config.DEFAULT_MODEL_NAME, n_trials, seed, False)
     finally:
         prep.release()
     rows = [(t.number, t.params.n_estimators, t.params.max_depth, t.params.learning_rate, t.params.subsample,
@@ -212,7 +201,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 30
                                        "gamma double, reg_lambda double, test_auc double")
 
 
-def train_and_register(spark: SparkSession, silver_df: DataFrame, store: ModelStore, workspace: str,
+def train_and_register(spark: SparkSession, silver_df: DataFrame, store: ModelStore,
                        alias: str = config.CHALLENGER_ALIAS, model_name: str = config.DEFAULT_MODEL_NAME,
                        n_trials: int = 30, seed: int = 42, with_diagnostics: bool = True,
                        space: SearchSpace | None = None) -> dict:
@@ -225,15 +214,16 @@ def train_and_register(spark: SparkSession, silver_df: DataFrame, store: ModelSt
     prep = Prepared(train, test, mdl.prepare_training(train, FEATURES, LABEL, medians_of(train)), n)
     s.unpersist()
     try:
-        trials, parent = run_search(spark, prep, store, model_name, n_trials, seed, workspace, with_diagnostics,
-                                    space)
+        trials, parent = run_search(spark, prep, store, model_name, n_trials, seed, with_diagnostics, space)
+        failed = [t for t in trials if t.status != "FINISHED"]
+        if failed:
+            raise RuntimeError(f"{len(failed)} fits failed, the first with: {failed[0].metrics['error']}")
         top = tuning.best(trials)
-        started = dt.datetime.now(dt.timezone.utc)
-        model, m = fit_and_score(prep, top.params, seed, f"{workspace}/best" if with_diagnostics else None)
-        user = spark.sql("SELECT current_user() AS u").first()["u"]
-        log_fits(store, parent, [("best", tuning.Trial(len(trials), top.params, m, "FINISHED"))], model_name, user, started)
-        version = store.save_version(model_name, model, prep.test, FEATURES,
-                                     {k: v for k, v in m.items() if k != "diagnostics"})
+        started, refit_id = dt.datetime.now(dt.timezone.utc), parent + 1 + len(trials)
+        model, m = fit_and_score(prep, top.params, seed, store if with_diagnostics else None, refit_id)
+        by = (model_name, spark.sql("SELECT current_user() AS u").first()["u"])
+        store.log_runs([_run_row(refit_id, None, "best", by, "FINISHED", started, None, top.params, m)])
+        version = store.save_version(model_name, model, prep.test, FEATURES, m)
         store.set_alias(model_name, alias, version)
     finally:
         prep.release()
@@ -256,10 +246,51 @@ def train_strike_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full training run on a fresh workspace; returns the one-row training summary."""
     ws = new_workspace(spark, "train")
     store = ModelStore(spark, f"{ws}/registry")
-    s = train_and_register(spark, silver(spark, data_dir), store, ws)
+    s = train_and_register(spark, silver(spark, data_dir), store)
     return summary_frame(spark, s)
 
 
+def training_run_log(spark: SparkSession, data_dir: str, n_trials: int = 30, space: SearchSpace | None = None) -> DataFrame:
+    """Full training run on a fresh workspace; returns its run log: the search, its trials and the refit."""
+    store = ModelStore(spark, f"{new_workspace(spark, 'train-log')}/registry")
+    train_and_register(spark, silver(spark, data_dir), store, n_trials=n_trials, space=space)
+    return store.runs().select("run_id", "parent_run_id", "run_name", "model_name", "user_name", "status", "started_at", "trial_number",
+                               *BoostParams().as_dict(), *METRICS)
+
+
+def season_start(day: Column) -> Column:
+    """The first day of a date's half year."""
+    return F.make_date(F.year(day), F.when(F.month(day) < 7, 1).otherwise(7), F.lit(1))
+
+
+def season_backtest(spark: SparkSession, data_dir: str, params: BoostParams | None = None) -> DataFrame:
+    """For each season but the first, a model fitted on all earlier ones and its metrics on the season.
+
+    Weights and medians come from the earlier seasons alone. A season before which only one label
+    occurred has no model and null metrics.
+    """
+    path = f"{new_workspace(spark, 'backtest')}/taken"
+    modelling_set(silver(spark, data_dir)).where("game_date IS NOT NULL").withColumn("season", season_start(F.col("game_date"))).write.parquet(path)
+    taken = spark.read.parquet(path)
+    seasons = [r[0] for r in taken.select("season").distinct().orderBy("season").collect()]
+
+    def scored_season(start: dt.date) -> tuple:
+        train, test = taken.where(F.col("season") < start), taken.where(F.col("season") == start)
+        labels = train.groupBy(LABEL).count().collect()
+        found = {}
+        if len(labels) == 2:
+            training = mdl.prepare_training(train, FEATURES, LABEL, medians_of(train))
+            try:
+                found = evaluate(mdl.fit(training, params or BoostParams()), test)
+            finally:
+                training.frame.unpersist()
+        return (start, sum(r["count"] for r in labels), test.count(), *[found.get(m) for m in METRICS])
+
+    with ThreadPoolExecutor(4) as pool:
+        rows = list(pool.map(scored_season, seasons[1:]))
+    return spark.createDataFrame(rows, "season_start date, train_rows long, test_rows long, " + ", ".join(f"{m} double" for m in METRICS))
+
+
 def _fixed_fit(spark: SparkSession, data_dir: str):
     prep = prepare(spark, data_dir)
     model, m = fit_and_score(prep, BoostParams())
@@ -278,6 +309,21 @@ def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def trained_model_beeswarm(spark: SparkSession, data_dir: str, params: BoostParams | None = None) -> DataFrame:
+    """Every test pitch's attributions beside its feature values, with the features ranked by importance."""
+    ws = new_workspace(spark, "beeswarm")
+    prep = prepare(spark, data_dir)
+    try:
+        model = mdl.fit(prep.training, params or BoostParams())
+        explain.tree_shap(model, prep.test, KEY, FEATURES, f"{ws}/trees", with_values=True).write.parquet(f"{ws}/attributions")
+    finally:
+        prep.release()
+    long = spark.read.parquet(f"{ws}/attributions")
+    ranks = importance(long).select("feature", F.col("rank").alias("importance_rank"))
+    return long.join(F.broadcast(ranks), "feature").select(
+        *KEY, "feature", "feature_value", "attribution", "base_value", "strike_probability", "importance_rank")
+
+
 def strike_zone_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-parameter model's strike probability over the 60 x 60 grid at training medians."""
     ws = new_workspace(spark, "surface")
@@ -320,7 +366,7 @@ def challenger_vs_prod(spark: SparkSession, data_dir: str,
         rows = []
         for alias in (config.PROD_ALIAS, config.CHALLENGER_ALIAS):
             version = store.resolve(name, alias)
-            m = evaluate(store.load(name, version), prep)
+            m = evaluate(store.load(name, version), prep.test)
             rows.append((name, alias, version, prep.test.count(), m["test_auc"], m["test_logloss"],
                          m["test_brier"], m["test_accuracy"]))
     finally:
