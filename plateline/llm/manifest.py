@@ -22,20 +22,29 @@ TOP = ""
 #: one hash for each of them, `proof` the siblings met so far, `node` the stored hash of the node reached.
 CLIMB_SQL = """
 WITH RECURSIVE climb (pack, folded, proof, subroot, node, up_tree, up_level, up_run, up_slot) AS (
-  SELECT pack, folded, '', CAST(NULL AS STRING), node, up_tree, up_level, up_run, up_slot FROM {packs}
+  SELECT pack, folded, X'', CAST(NULL AS BINARY), node, up_tree, up_level, up_run, up_slot FROM {packs}
   UNION ALL
-  SELECT pack, transform(folded, f -> sha2(concat(before, f, after), 256)), concat(proof, before, after),
+  SELECT pack, transform(folded, f -> unhex(sha2(concat(before, lower(hex(f)), after), 256))), concat(proof, unhex(concat(before, after))),
          subroot, node, up_tree, up_level, up_run, up_slot
   FROM (SELECT c.pack, c.folded, c.proof, r.node, r.up_tree, r.up_level, r.up_run, r.up_slot,
                CASE WHEN r.tree = '' AND r.level = 0 THEN c.node ELSE c.subroot END AS subroot,
-               array_join(slice(r.members, 1, c.up_slot), '') AS before,
-               array_join(slice(r.members, c.up_slot + 2, size(r.members)), '') AS after
+               lower(array_join(transform(slice(r.members, 1, c.up_slot), m -> hex(m)), '')) AS before,
+               lower(array_join(transform(slice(r.members, c.up_slot + 2, size(r.members)), m -> hex(m)), '')) AS after
         FROM climb c JOIN {runs} r ON c.up_tree = r.tree AND c.up_level = r.level AND c.up_run = r.run)
 )
 SELECT pack, folded, proof, coalesce(subroot, node) AS subroot, node AS root FROM climb WHERE up_tree IS NULL LIMIT ALL
 """
 
 
+def _text(hashed: Column) -> Column:
+    """Digests are stored as 32 bytes, and hashed again as hexadecimal text."""
+    return F.lower(F.hex(hashed))
+
+
+def _joined(hashes: Column) -> Column:
+    return F.array_join(F.transform(hashes, _text), "")
+
+
 def record_hash(*fields: Column) -> Column:
     """SHA-256 of a record's fields, each as its length in bytes, a colon and its value, or `-` if null."""
     cells = [F.coalesce(F.concat(F.octet_length(f.cast("string")), F.lit(":"), f.cast("string")), F.lit("-")) for f in fields]
@@ -68,7 +77,7 @@ def _runs(nodes: DataFrame, *extra: Column) -> DataFrame:
     found = (nodes.groupBy("tree", "level", F.floor(F.col("pos") / FANOUT).alias("run"))
              .agg(F.first("size").alias("size"), F.array_sort(F.collect_list(member)).alias("members"), *extra)
              .withColumn("members", F.col("members.hash")))
-    return found.withColumn("node", F.when(F.col("size") == 1, F.col("members")[0]).otherwise(F.sha2(F.array_join("members", ""), 256)))
+    return found.withColumn("node", F.when(F.col("size") == 1, F.col("members")[0]).otherwise(F.unhex(F.sha2(_joined(F.col("members")), 256))))
 
 
 def _levels(scratch: Scratch, runs: DataFrame, name: str) -> list[DataFrame]:
@@ -100,7 +109,7 @@ def merkle_proofs(leaves: DataFrame) -> DataFrame:
     A lone leaf is its source's subroot, and a lone subroot is the root. No leaves give no rows.
     """
     scratch = Scratch(leaves.sparkSession, "manifest")
-    numbered = _numbered(scratch, leaves.select(_tree(F.col("source")).alias("tree"), "doc_id", F.col("leaf").alias("hash"), "claimed"),
+    numbered = _numbered(scratch, leaves.select(_tree(F.col("source")).alias("tree"), "doc_id", F.unhex("leaf").alias("hash"), F.unhex("claimed").alias("claimed")),
                          "leaves", "doc_id", "hash")
     packs = scratch.save(_runs(numbered.withColumn("level", F.lit(0)), F.array_sort(F.collect_list(F.struct("pos", "doc_id", "claimed"))).alias("leaves"))
                          .withColumn("pack", F.monotonically_increasing_id()), "packs")
@@ -112,19 +121,19 @@ def merkle_proofs(leaves: DataFrame) -> DataFrame:
 
     def others(x: Column) -> tuple[Column, Column]:
         place = (x["pos"] % FANOUT).cast("int")
-        return (F.array_join(F.slice("members", 1, place), ""), F.array_join(F.slice("members", place + 2, F.size("members")), ""))
+        return _joined(F.slice("members", 1, place)), _joined(F.slice("members", place + 2, F.size("members")))
 
     def fold(x: Column) -> Column:
         before, after = others(x)
-        return F.when(F.col("size") == 1, x["claimed"]).otherwise(F.sha2(F.concat(before, x["claimed"], after), 256))
+        return F.when(F.col("size") == 1, x["claimed"]).otherwise(F.unhex(F.sha2(F.concat(before, _text(x["claimed"]), after), 256)))
 
     start = _linked(packs, subroots).withColumn("folded", F.transform("leaves", fold))
     climbed = leaves.sparkSession.sql(CLIMB_SQL, packs=start, runs=runs)
     leaf = F.col("x.leaves")
     return (climbed.join(packs.select("pack", "members", "leaves"), "pack")
             .select("*", F.explode(F.arrays_zip("leaves", "folded", F.col("members").alias("hash"))).alias("x"))
-            .select(leaf["doc_id"].alias("doc_id"), F.col("x.hash").alias("leaf"), "subroot", "root",
-                    F.concat(*others(leaf), F.col("proof")).alias("proof"), F.col("x.folded").alias("folded_root")))
+            .select(leaf["doc_id"].alias("doc_id"), _text(F.col("x.hash")).alias("leaf"), _text(F.col("subroot")).alias("subroot"), _text(F.col("root")).alias("root"),
+                    F.concat(*others(leaf), _text(F.col("proof"))).alias("proof"), _text(F.col("x.folded")).alias("folded_root")))
 
 
 def document_leaves(docs: DataFrame, found_text: str = "text") -> DataFrame:
