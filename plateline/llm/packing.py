@@ -23,7 +23,8 @@ CAPACITY = 4096
 #: Pieces packed together in one task. Each group leaves about one sequence partly empty.
 GROUP_PIECES = 65_536
 BATCH_CHARS = 1_000_000
-KNOWN_WORDS = 500_000
+#: Characters of all words that an encoder remembers, about 1.5 million words.
+KNOWN_CHARS = 15_000_000
 BAR = "|"
 
 
@@ -37,8 +38,11 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.bar = self._ids(BAR)
+        self._forget()
+
+    def _forget(self) -> None:
         self.words: dict[str, int] = {}
-        self.ids = _Spans()
+        self.ids, self.chars = _Spans(), 0
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
@@ -59,11 +63,12 @@ class WordEncoder:
         parts = [text.replace("\n", " ").split(" ") for text in texts]
         counts = np.fromiter(map(len, parts), np.int64, len(parts))
         new = set().union(*parts).difference(self.words)
-        if len(self.words) + len(new) > KNOWN_WORDS:
-            self.words, self.ids = {}, _Spans()
+        if self.chars > KNOWN_CHARS:
+            self._forget()
             new = set().union(*parts)
         if new:
             self._learn(list(new))
+            self.chars += sum(map(len, new))
         which = np.fromiter(map(self.words.__getitem__, chain.from_iterable(parts)), np.int64, counts.sum())
         ids, lengths = self.ids.take(which)
         return ids, _sums(lengths, counts)
