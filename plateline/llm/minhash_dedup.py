@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from plateline.llm.blocks import Forest, by_block, into_blocks, runs
 from plateline.llm.components import connected_components
+from plateline.llm.membership import may_be_in
 from plateline.llm.scratch import Scratch
 from plateline.llm.words import shingle_sets
 
@@ -155,7 +156,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .mapInArrow(_with_likely_partner(percent / 100), "bucket long, doc_id long").distinct(), "candidates")
 
     # A document's text travels once to each bucket where it has a likely partner.
-    compared = likely_members.join(texts, "doc_id")
+    compared = likely_members.join(texts.filter(may_be_in(likely_members, "doc_id")(F.col("doc_id"))), "doc_id")
     links = (by_block(into_blocks(compared, "bucket", "doc_id", BLOCK_ROWS // 4), "bucket")
              .mapInArrow(_links(width, percent), "a long, b long"))
     groups = connected_components(copies.unionByName(links), scratch)
