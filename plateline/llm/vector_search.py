@@ -74,45 +74,39 @@ def _numbered(batches):
 
 
 def _nearest(width: int, k: int):
-    """The k nearest of each block's guests for each query at home there."""
-    spare = 8  # the fast distance may order near-ties wrongly; so many more are measured exactly
-
-    def best(home, q, found, near):
-        for i in range(len(home)):
-            keep = np.isfinite(near[i])
-            if keep.any():
-                ids, v = found[0][i][keep], found[1][i][keep]
-                exact = np.sqrt(((v - q[i]) ** 2).sum(1))
-                order = np.lexsort((ids, exact))[:k]
-                yield [home[i]] * len(order), ids[order], exact[order]
-
-    def out(home, q, found, near):
-        if home is not None and len(home) and (rows := list(best(home, q, found, near))):
-            cols = [np.concatenate(c) for c in zip(*rows)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, (pa.int64(), pa.int64(), pa.float64()))],
-                                             ["query_id", "vec_id", "score"])
+    """The k nearest of each block's guests for each query at home there, ties to the smaller id.
+
+    A fast form of the distance picks the guests that may be among them, with room for its rounding errors;
+    only these are measured exactly.
+    """
+    def out(home, found):
+        kept = [i for i, (ids, _) in enumerate(found) if len(ids)]
+        if kept:
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(home[kept], [len(found[i][0]) for i in kept])), pa.array(np.concatenate([found[i][0] for i in kept])),
+                                              pa.array(np.concatenate([found[i][1] for i in kept]))], ["query_id", "vec_id", "score"])
 
     def run(batches):
-        home = q = found = near = None
+        home, found = np.zeros(0, np.int64), []
         for new, guests, part in runs(batches, "stretch"):
             ids, v = part.column("vec_id").to_numpy(), matrix(part.column("v"), width)
             if new:
-                yield from out(home, q, found, near)
-                home, q, near = ids[:0], v[:0], np.zeros((0, k + spare))
-                found = [np.zeros((0, k + spare), np.int64), np.zeros((0, k + spare, width))]
+                yield from out(home, found)
+                home, q, found, bound = ids[:0], v[:0], [], np.zeros(0)
             if not guests:
-                home, q = np.append(home, ids), np.concatenate([q, v])
-                near = np.full((len(home), k + spare), np.inf)
-                found = [np.zeros(near.shape, np.int64), np.zeros((*near.shape, width))]
+                home, q, bound = np.append(home, ids), np.concatenate([q, v]), np.append(bound, np.full(len(ids), np.inf))
+                found += [(np.zeros(0, np.int64), np.zeros(0))] * len(ids)
             elif len(home):
-                far = (q ** 2).sum(1)[:, None] + (v ** 2).sum(1) - 2 * q @ v.T
-                for i in np.flatnonzero((far < near.max(1)[:, None]).any(1)):
-                    both = np.append(near[i], far[i])
-                    keep = np.argpartition(both, k + spare - 1)[: k + spare]
-                    near[i] = both[keep]
-                    found[0][i] = np.append(found[0][i], ids)[keep]
-                    found[1][i] = np.concatenate([found[1][i], v])[keep]
-        yield from out(home, q, found, near)
+                squares = (q ** 2).sum(1)[:, None] + (v ** 2).sum(1)
+                far = squares - 2 * q @ v.T
+                limit = np.minimum(bound, np.partition(far, k - 1, 1)[:, k - 1]) if len(v) >= k else bound
+                near = far <= (limit + 1e-9 * squares.max(1))[:, None]
+                for i in np.flatnonzero(near.any(1)):
+                    exact = np.append(found[i][1], np.sqrt(((v[near[i]] - q[i]) ** 2).sum(1)))
+                    both = np.append(found[i][0], ids[near[i]])
+                    order = np.lexsort((both, exact))[:k]
+                    found[i] = both[order], exact[order]
+                    bound[i] = exact[order[-1]] ** 2 if len(order) == k else np.inf
+        yield from out(home, found)
     return run
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plateline.llm import chat, vector_dedup, vector_search
+from plateline.llm import chat, membership, vector_dedup, vector_search
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +69,20 @@ def test_layouts_become_the_same_turns(spark):
         (start, length), = r.loss_spans
         assert r.formatted[start:start + length].replace("<\\\\|", "<\\|") == texts[1]
     assert [r.turns for r in found[4:]] == [None, None, None, found[7].turns]
+
+
+def test_ties_go_to_the_smallest_ids_however_many_there_are(spark):
+    # All pairs of unit vectors along the axes are equally far apart.
+    rows = [(i, [float(i == k) for k in range(1, 65)]) for i in range(1, 65)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    found = vector_search.nearest_vectors(df, F.col("vec_id").isin(3, 64)).collect()
+    ids = {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in (3, 64)}
+    assert ids == {3: [1, 2, 4, 5, 6, 7, 8, 9, 10, 11], 64: list(range(1, 11))}
+
+
+def test_membership_never_misses_a_key(spark):
+    keys = spark.createDataFrame([(i * 7,) for i in range(3000)] + [(None,)], "k long")
+    rows = spark.createDataFrame([(i,) for i in range(21000)] + [(None,)], "v long")
+    found = {r.v for r in rows.filter(membership.may_be_in(keys, "k")(F.col("v"))).collect()}
+    assert {None, *range(0, 21000, 7)} <= found and len(found) < 3100
+    assert rows.filter(membership.may_be_in(keys.limit(0), "k")(F.col("v"))).count() == 0
