@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from plateline.llm.membership import may_be_in
 from plateline.llm.scratch import Scratch
 
 FILTER_BITS = 28  # 32 MB for each filter; fuller filters only suspect more lines
@@ -92,8 +93,10 @@ def _merge(batches):
 def _suspects(twice, min_chars: int, bits: int):
     """(key, doc_id) of every line whose two positions both lie in the second filter."""
     def run(batches):
-        blocks = {b: np.unpackbits(np.frombuffer(zlib.decompress(x), np.uint8)).astype(bool) for b, x in twice.value}
-        none = np.zeros(_BLOCK, bool)
+        packed = np.zeros((-(-(1 << bits) // _BLOCK), _BLOCK // 8), np.uint8)
+        for b, x in twice.value:
+            packed[b] = np.frombuffer(zlib.decompress(x), np.uint8)
+        packed = packed.reshape(-1)
         for batch in batches:
             keys, owners = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
@@ -103,7 +106,7 @@ def _suspects(twice, min_chars: int, bits: int):
             if not keys:
                 continue
             at = _positions(keys, bits)
-            hit = np.fromiter((blocks.get(b, none)[i] for b, i in zip(at >> BLOCK_BITS, at & (_BLOCK - 1))), bool, len(at))
+            hit = (packed[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
             kept = np.flatnonzero(hit.reshape(-1, 2).all(1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([keys[i] for i in kept], pa.binary()), batch.column("doc_id").take(pa.array([owners[i] for i in kept], pa.int64()))],
@@ -154,7 +157,11 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, f
     lost = scratch.save(lost, "lost")
     columns = [F.col("text").cast("binary").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns
                if c not in ("n_lines", "n_dropped")]
-    joined = docs.select(*columns).join(lost, F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")), "left").drop("_doc")
+    # Only documents that may lose a line travel to the list of their lines.
+    owner = F.col("doc_id").cast("long")
+    marked = docs.select(*columns, may_be_in(lost, "_doc")(owner).alias("_may_lose"))
+    changed = marked.filter("_may_lose").join(lost, owner.eqNullSafe(F.col("_doc")), "left").drop("_doc", "_may_lose")
+    joined = changed.unionByName(marked.filter("NOT _may_lose").drop("_may_lose").withColumn("_drop", F.lit(None).cast("array<binary>")))
     names = [c for c in joined.columns if c not in ("text", "_drop")]
     schema = ", ".join([f"`{c}` {joined.schema[c].dataType.simpleString()}" for c in names]
                        + ["text binary", "n_lines long", "n_dropped long"])
