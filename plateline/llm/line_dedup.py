@@ -157,15 +157,18 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, f
     lost = scratch.save(lost, "lost")
     columns = [F.col("text").cast("binary").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns
                if c not in ("n_lines", "n_dropped")]
-    # Only documents that may lose a line travel to the list of their lines.
+    # Only documents that may lose a line travel to the list of their lines. The others need no Python beyond that test.
     owner = F.col("doc_id").cast("long")
     marked = docs.select(*columns, may_be_in(lost, "_doc")(owner).alias("_may_lose"))
-    changed = marked.filter("_may_lose").join(lost, owner.eqNullSafe(F.col("_doc")), "left").drop("_doc", "_may_lose")
-    joined = changed.unionByName(marked.filter("NOT _may_lose").drop("_may_lose").withColumn("_drop", F.lit(None).cast("array<binary>")))
+    joined = marked.filter("_may_lose").join(lost, owner.eqNullSafe(F.col("_doc")), "left").drop("_doc", "_may_lose")
+    text = F.col("text").cast("string")
+    breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    whole = (marked.filter("NOT _may_lose").drop("_may_lose").withColumn("n_lines", F.coalesce(breaks, F.lit(0)).cast("long") + 1)
+             .withColumn("n_dropped", F.lit(0).cast("long")))
     names = [c for c in joined.columns if c not in ("text", "_drop")]
     schema = ", ".join([f"`{c}` {joined.schema[c].dataType.simpleString()}" for c in names]
                        + ["text binary", "n_lines long", "n_dropped long"])
-    done = joined.mapInArrow(_rewrite(min_chars), schema)
+    done = joined.mapInArrow(_rewrite(min_chars), schema).unionByName(whole)
     order = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return done.select(*[F.col("text").cast("string").alias("text") if c == "text" else F.col(f"`{c}`") for c in order],
                        "n_lines", "n_dropped")
