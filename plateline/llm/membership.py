@@ -10,7 +10,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-FILTER_BITS = 28  # 32 MB; with more than about 100 million keys most rows pass, which costs time but no results
+#: The filter has 32 to 64 bits for each key, up to 32 MB in all. Fuller ones let more rows pass, which costs time but no results.
+MAX_BITS = 28
 BLOCK_BITS = 20
 
 
@@ -36,12 +37,13 @@ def _pack(batches):
 def may_be_in(keys: DataFrame, column: str) -> Callable[[Column], Column]:
     """A condition that holds for every value of `keys`' `column`, and for few others: a Bloom filter with one hash.
 
-    Only the filter, of a fixed size, reaches the driver. Null counts as a value.
+    Only the filter, of a bounded size, reaches the driver. Null counts as a value. `keys` is read twice.
     """
-    place = F.shiftrightunsigned(F.xxhash64(column), 64 - FILTER_BITS)
+    size = min(MAX_BITS, max(BLOCK_BITS, keys.count().bit_length() + 5))
+    place = F.shiftrightunsigned(F.xxhash64(column), 64 - size)
     packed = (keys.select(F.shiftright(place, BLOCK_BITS).alias("block"), place.bitwiseAND((1 << BLOCK_BITS) - 1).alias("place")).distinct()
               .repartition("block").sortWithinPartitions("block").mapInArrow(_pack, "block long, bits binary"))
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    bits = np.zeros(1 << (size - 3), np.uint8)
     width = 1 << (BLOCK_BITS - 3)
     for row in packed.toLocalIterator():
         bits[row.block * width: (row.block + 1) * width] = np.frombuffer(zlib.decompress(row.bits), np.uint8)
@@ -55,4 +57,4 @@ def may_be_in(keys: DataFrame, column: str) -> Callable[[Column], Column]:
         at = at.to_numpy()
         return pd.Series((opened[0][at >> 3] >> (at & 7) & 1).astype(bool))
 
-    return lambda value: test(F.shiftrightunsigned(F.xxhash64(value), 64 - FILTER_BITS))
+    return lambda value: test(F.shiftrightunsigned(F.xxhash64(value), 64 - size))
