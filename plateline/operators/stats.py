@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateline.functions.scoring import no_nan
-from plateline.operators.ranks import distinct_counts, order_statistics
+
+#: Inverse of the sketch's rank error when medians are bracketed; 0.6 % of a large group's values are then ranked.
+BRACKET_ACCURACY = 1000
 
 
 def long_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -31,32 +33,42 @@ def feature_profile(df: DataFrame, features: Sequence[str]) -> DataFrame:
         F.avg(present).alias("mean"))
 
 
-def exact_medians(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Exact median per feature over values that are neither null nor NaN.
+def exact_medians(df: DataFrame, features: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """Exact median per feature, in each `group` if given, over values that are neither null nor NaN.
 
     The middle value, or the mean of the two middle values for an even count; null
-    when there are none. Columns: feature, median, non_missing. The input is read
-    once and reduced to distinct values with counts; ranks come from distributed
-    running counts over that table, never from one task's buffer of all values.
+    when there are none. Columns: *group, feature, median, non_missing; null is a group of its own.
+    A mergeable sketch first brackets the middle of each large group. Values outside the
+    bracket are only counted, so ranks are taken among a small share of a large group's values.
     """
-    long = long_features(df.select(*features), features).select(
-        "feature", no_nan(F.col("value")).alias("value"), F.lit(1).alias("_n"))
-    dc = distinct_counts(long, "value", ["_n"], ["feature"])
-    counts = dc.groupBy("feature").agg(F.sum("_n").cast("long").alias("non_missing"))
-    spark = df.sparkSession
-    names = spark.createDataFrame([(f,) for f in features], "feature string")
-    counts = names.join(counts, "feature", "left").fillna(0, ["non_missing"])
-    mid = counts.where("non_missing > 0").select(
-        "feature", ((F.col("non_missing") - 1) / 2).cast("long").alias("_lo"),
-        (F.col("non_missing") / 2).cast("long").alias("_hi"))
-    pos = (mid.select("feature", F.col("_lo").alias("pos"))
-           .unionByName(mid.select("feature", F.col("_hi").alias("pos"))).distinct())
-    values = order_statistics(dc, "value", pos, ["feature"], count_col="_n")
-    mids = (values.join(mid, "feature").groupBy("feature").agg(
-        F.max(F.when(F.col("pos") == F.col("_lo"), F.col("value"))).alias("_vlo"),
-        F.max(F.when(F.col("pos") == F.col("_hi"), F.col("value"))).alias("_vhi")))
-    med = mids.select("feature", ((F.col("_vlo") + F.col("_vhi")) / 2.0).alias("median"))
-    return counts.join(med, "feature", "left").select("feature", "median", "non_missing")
+    by = [*group, "feature"]
+    long = long_features(df.select(*group, *features), features, group).select(*by, no_nan(F.col("value")).alias("value"))
+    inside = [0.5 - 3 / BRACKET_ACCURACY, 0.5 + 3 / BRACKET_ACCURACY]
+    brackets = long.groupBy(*by).agg(F.count("value").alias("non_missing"),
+                                     F.percentile_approx("value", inside, BRACKET_ACCURACY).alias("_bracket"))
+    # The sketch may be off by count / accuracy ranks; small groups are ranked whole.
+    sketched = F.when(F.col("non_missing") > 4 * BRACKET_ACCURACY, F.col("_bracket"))
+    limits = brackets.select(*[F.col(c).alias(f"_{c}") for c in by], "non_missing", sketched[0].alias("_from"), sketched[1].alias("_to"))
+    if not group:
+        limits = F.broadcast(limits)  # one row per feature
+    match = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+    value = F.col("value")
+    near = long.where(value.isNotNull()).join(limits, match).where(F.col("_to").isNull() | (value <= F.col("_to")))
+    counted = near.groupBy(*by, "non_missing", F.when(F.col("_from").isNull() | (value >= F.col("_from")), value).alias("value")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(*by).orderBy(F.col("value").asc_nulls_first()))
+
+    def at(position: Column) -> Column:
+        position = position.cast("long")
+        return F.max(F.when((position < F.col("_upto")) & (position >= F.col("_upto") - F.col("_n")), value))
+
+    count = F.col("non_missing")
+    middle = (counted.withColumn("_upto", upto).groupBy(*by, "non_missing")
+              .agg(((at((count - 1) / 2) + at(count / 2)) / 2.0).alias("median")))
+    every = brackets.select(*by) if group else df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    every = every.select(*[F.col(c).alias(f"_{c}") for c in by])
+    return every.join(middle, match, "left").select(
+        *[F.col(f"_{c}").alias(c) for c in by], "median", F.coalesce("non_missing", F.lit(0)).cast("long").alias("non_missing"))
 
 
 def approx_medians(df: DataFrame, features: Sequence[str], relative_error: float = 0.001) -> DataFrame:

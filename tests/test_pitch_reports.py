@@ -8,6 +8,7 @@ from plateline.plans import delivery_reports as dr
 from plateline.plans import evaluation as ev
 from plateline.plans import model_jobs as mj
 from plateline.plans import pitch_reports as pr
+from plateline.plans import player_reports as pl
 from plateline.plans import registry_reports as rr
 from tests.compare import assert_same
 
@@ -36,6 +37,9 @@ CASES = [
     (ev.attribution_importance, ev.ATTRIBUTION_IMPORTANCE_SQL),
     (ev.feature_drift_report, ev.FEATURE_DRIFT_REPORT_SQL),
     (ev.reg_lambda_leaf_refit, ev.REG_LAMBDA_LEAF_REFIT_SQL),
+    (pl.catcher_framing, pl.CATCHER_FRAMING_SQL),
+    (pl.pitch_arsenal_report, pl.PITCH_ARSENAL_REPORT_SQL),
+    (pl.plate_appearance_log, pl.PLATE_APPEARANCE_LOG_SQL),
 ]
 
 
