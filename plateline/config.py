@@ -193,6 +193,10 @@ class FlowConfig:
     def run_log(self) -> str:
         return self.path("flow_runs")
 
+    @property
+    def withdrawn(self) -> str:
+        return self.path("withdrawn_files")
+
     @property
     def headers(self) -> str:
         return self.path("bronze_headers")

@@ -21,6 +21,7 @@ from plateline.config import BoostParams, SearchSpace
 from plateline.operators import explain, metrics, split, tuning
 from plateline.operators import model as mdl
 from plateline.operators.attributions import importance
+from plateline.operators.calibration import fit_calibrator
 from plateline.operators.silver import modelling_set
 from plateline.operators.stats import exact_medians
 from plateline.operators.store import ModelStore
@@ -324,6 +325,26 @@ def trained_model_beeswarm(spark: SparkSession, data_dir: str, params: BoostPara
         *KEY, "feature", "feature_value", "attribution", "base_value", "strike_probability", "importance_rank")
 
 
+def calibrated_probabilities(spark: SparkSession, data_dir: str, params: BoostParams | None = None) -> DataFrame:
+    """Every test pitch's strike probability, also corrected to the strike rates observed on the test pitches.
+
+    The class weight shifts a model's probabilities. The correction is saved with the model version,
+    so that later scores can be corrected too.
+    """
+    ws, name = new_workspace(spark, "calibrated"), config.DEFAULT_MODEL_NAME
+    store = ModelStore(spark, f"{ws}/registry")
+    prep = prepare(spark, data_dir)
+    try:
+        model = mdl.fit(prep.training, params or BoostParams())
+        mdl.predict_probability(model, prep.test).select(*KEY, LABEL, "strike_probability").write.parquet(f"{ws}/scored")
+        scored = spark.read.parquet(f"{ws}/scored")
+        version = store.save_version(name, model, prep.test, FEATURES, {})
+        store.save_calibrator(name, version, fit_calibrator(scored, LABEL, "strike_probability"))
+    finally:
+        prep.release()
+    return store.calibrator(name, version).transform(scored)
+
+
 def strike_zone_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-parameter model's strike probability over the 60 x 60 grid at training medians."""
     ws = new_workspace(spark, "surface")
