@@ -68,6 +68,18 @@ def _characters(text: Column, key: str, letters: int = 26) -> Column:
     return F.array_join(F.zip_with(moved, codes, lambda v, c: F.char((v + start(c)).cast("long"))), "")
 
 
+def _renumbered(number: Column, key: str) -> Column:
+    """`number` with its digits permuted. Separators take no part, so one number has the same new digits in every notation."""
+    def nth(i: Column) -> Column:
+        return F.length(F.regexp_replace(F.substring(number, F.lit(1), i + 1), "[^0-9]", ""))
+
+    def put_back(digits: Column) -> Column:
+        return F.array_join(F.transform(F.split(number, ""), lambda c, i: F.when(
+            c.between("0", "9"), F.substring(digits, nth(i), F.lit(1))).otherwise(c)), "")
+
+    return _let(_characters(F.regexp_replace(number, "[^0-9]", ""), key), put_back)
+
+
 def _check_sum(digits: Column) -> Column:
     """Luhn sum of a string of digits whose last one is the check digit."""
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), lambda c, i: F.when(i % 2 == 0, c.cast("int")).otherwise(
@@ -88,7 +100,7 @@ def _private(text: Column) -> Column:
 
 def _card(number: Column, key: str) -> Column:
     """Valid card numbers become other valid ones; numbers that fail the check are no card numbers and stay."""
-    changed = _characters(F.substring(number, F.lit(1), F.length(number) - 1), f"{key}|card")
+    changed = _renumbered(F.substring(number, F.lit(1), F.length(number) - 1), f"{key}|card")
     with_check = _let(changed, lambda c: F.concat(c, F.pmod(-_check_sum(F.concat(F.regexp_replace(c, "[ -]", ""), F.lit("0"))), F.lit(10)).cast("string")))
     return F.when(_check_sum(_digits(number)) % 10 == 0, with_check).otherwise(number)
 
@@ -121,7 +133,7 @@ def pseudonym(value: Column, key: str) -> Column:
     phone = F.regexp_extract(value, f"^(?:{COUNTRY})?", 0)
     return (F.when(value.contains("@"), F.concat(_characters(name, f"{key}|email"), F.lit("@"), F.substring_index(value, "@", -1)))
             .when(whole(ADDRESS), _address(value, key)).when(whole(DATE), _date(value, key))
-            .when(whole(PHONE), F.concat(phone, _characters(F.substring(value, F.length(phone) + 1, F.length(value)), f"{key}|phone")))
+            .when(whole(PHONE), F.concat(phone, _renumbered(F.substring(value, F.length(phone) + 1, F.length(value)), f"{key}|phone")))
             .when(whole(CARD), _card(value, key)).otherwise(_characters(value, f"{key}|secret", letters=6)))
 
 
@@ -131,7 +143,7 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     Replaced are e-mail names, IPv4 addresses, dates, phone numbers (not their country code), card
     numbers with a right check digit, and long hexadecimal secrets. Everything else stays to the
     character, also in texts without any; null texts stay null, with 0 values. Equal values get equal
-    pseudonyms under one `key`.
+    pseudonyms under one `key`, phone and card numbers also when they are spaced or bracketed differently.
     """
     text = F.col(column)
     rows = docs.withColumn("_private", _private(text))
