@@ -61,7 +61,7 @@ def _draw(*parts) -> float:
 def _settle(seed: int, last: bool):
     """Round the fractions of one group, keeping the sum of size * part; at most one row stays open."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        # Large documents first: the one left open at the end is then likely a small one.
+        # Large documents first, so that small ones are left to even out what they miss.
         rows = rows.sort_values(["size", "order", "doc_id", "copy"], ascending=[False, True, True, True]).reset_index(drop=True)
         sizes, parts = rows["size"].clip(lower=1).tolist(), rows["part"].tolist()
         ids = list(zip(rows["doc_id"].tolist(), rows["copy"].tolist()))
@@ -81,7 +81,13 @@ def _settle(seed: int, last: bool):
             parts[held], parts[i] = q, p
             held = held if 0 < q < 1 else i if 0 < p < 1 else None
         if last and held is not None:
-            parts[held] = float(_draw(seed, "last", ids[held]) < parts[held])
+            taken = float(_draw(seed, "last", ids[held]) < parts[held])
+            over, parts[held] = sizes[held] * (taken - parts[held]), taken
+            # It may be long. Others that could have gone either way make up for it, the largest that help first.
+            for i, p in enumerate(rows["part"]):
+                change = sizes[i] * (1 - 2 * parts[i])
+                if i != held and 0 < p < 1 and abs(over + change) < abs(over):
+                    parts[i], over = 1 - parts[i], over + change
         return rows.assign(part=parts)[["doc_id", "source", "size", "copy", "whole", "part"]]
     return run
 

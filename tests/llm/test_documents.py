@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -87,6 +88,13 @@ def test_mix_comes_near_its_targets(spark, docs):
     assert mixed.columns == docs.columns and mixed.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == copies.taken.sum()
 
 
+def test_small_documents_make_up_for_a_long_one(spark):
+    rows = [(s * 1000 + i, f"s{s}", 3000 if i == 0 else 5 + i % 20) for s in range(12) for i in range(400)]
+    copies = mixing.document_copies(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    for r in copies.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect():
+        assert abs(r.taken - r.target) <= 15
+
+
 def test_tokens_equal_the_library_and_decode(docs):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -182,6 +190,18 @@ def test_phone_numbers_of_other_countries(spark):
         assert r.n_replaced == 1 and r.number not in r.text and r.text.startswith("call " + numbers[r.number]) and r.text.endswith(", please")
 
 
+def test_numbers_keep_their_link_in_every_notation(spark):
+    # Made-up numbers.
+    forms = [["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"],
+             ["325-555-8094", "(325) 555-8094", "+1 325 555 8094", "325.555 8094"]]
+    for same in forms:
+        found = pseudonyms.pseudonymize(spark.createDataFrame([(i, f"call {v} now") for i, v in enumerate(same)], "doc_id int, text string"), "k").collect()
+        new = [r.text[5:-4] for r in sorted(found, key=lambda r: r.doc_id)]
+        assert len({re.sub(r"^\+1|[^0-9]", "", v) for v in new}) == 1
+        for old, v in zip(same, new):
+            assert v != old and re.sub("[0-9]", "0", v) == re.sub("[0-9]", "0", old)
+
+
 def test_card_numbers_beside_other_digits(spark):
     # Card numbers, dates and codes made up for the test.
     texts = ["4111 1111 1111 1111 12/25", "4111111111111111 123", "2024 4111 1111 1111 1111", "123456 4111 1111 1111 1111",
