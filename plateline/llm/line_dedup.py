@@ -18,6 +18,7 @@ from plateline.llm.membership import may_be_in
 from plateline.llm.scratch import Scratch
 
 FILTER_BITS = 28  # 32 MB for each filter; fuller filters only suspect more lines
+COMMON_LINES = 1 << 19  # at 24 bytes each, 12 MB for every task
 BLOCK_BITS = 20
 FLUSH_KEYS = 2_000_000
 _BLOCK = 1 << BLOCK_BITS
@@ -114,27 +115,49 @@ def _suspects(twice, min_chars: int, bits: int):
     return run
 
 
-def _rewrite(min_chars: int):
+def _frequent_enough(sizes: dict[int, int], most: int) -> int:
+    """The smallest power of two (or 0 for all lines) such that at most `most` lines are in that many documents.
+
+    `sizes` gives the number of lines by the bit length of their number of documents.
+    """
+    held = 0
+    for size in sorted(sizes, reverse=True):
+        held += sizes[size]
+        if held > most:
+            return 1 << size
+    return 0
+
+
+def _rewrite(common, min_chars: int):
+    """Texts without the lines in `_drop` and without common lines that another document keeps."""
     def run(batches):
+        digests, keepers = common.value
         for batch in batches:
             kept, lines, dropped = [], [], []
-            for text, drop in zip(batch.column("text").to_pylist(), batch.column("_drop").to_pylist()):
+            for text, owner, drop in zip(*(batch.column(c).to_pylist() for c in ("text", "_owner", "_drop"))):
                 parts = (text or b"").split(b"\n")
                 lines.append(len(parts))
-                if drop:
-                    drop = set(drop)
-                    parts = [p for p, k in zip(parts, _keys(text, min_chars)) if k not in drop]
+                keys = _keys(text, min_chars)
+                gone = set(drop or ())
+                own = list({k for k in keys if k})
+                if own and len(digests):
+                    sought = np.array(own, "S16")
+                    at = np.minimum(np.searchsorted(digests, sought), len(digests) - 1)
+                    gone |= {own[i] for i in np.flatnonzero(digests[at] == sought) if owner is None or keepers[at[i]] != owner}
+                if gone:
+                    parts = [p for p, k in zip(parts, keys) if k not in gone]
                     text = b"\n".join(parts)
                 dropped.append(lines[-1] - len(parts))
                 kept.append(text)
-            out = {c: batch.column(c) for c in batch.schema.names if c not in ("text", "_drop")}
+            out = {c: batch.column(c) for c in batch.schema.names if c not in ("text", "_owner", "_drop")}
             yield pa.RecordBatch.from_pydict(
                 out | {"text": pa.array(kept, pa.binary()), "n_lines": pa.array(lines, pa.int64()),
                        "n_dropped": pa.array(dropped, pa.int64())})
     return run
 
 
-def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_bits: int = FILTER_BITS) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_bits: int = FILTER_BITS,
+                      common_lines: int = COMMON_LINES) -> DataFrame:
     """Remove lines found in at least `min_docs` documents from all of them but the one with the largest doc_id.
 
     Texts are split at line feeds. Lines are equal if they agree without white space at their ends and
@@ -142,35 +165,48 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, f
     comes back with its columns, the remaining text, and n_lines (before) and n_dropped added; a null
     text stays null and counts as one empty line. Rows that share a doc_id are one document; rows
     without one are together one document with the smallest id.
+
+    The commonest shared lines, up to `common_lines`, are looked up where the texts are. Only documents
+    that may lose a rarer one are shuffled to the list of their lines, so no frequent line gathers in a task.
     """
-    scratch = Scratch(docs.sparkSession, "shared-lines")
+    spark = docs.sparkSession
+    scratch = Scratch(spark, "shared-lines")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     marks = texts.select("text").mapInArrow(_mark(min_chars, filter_bits), "block long, once binary, twice binary")
     merged = marks.repartition("block").sortWithinPartitions("block").mapInArrow(_merge, "block long, bits binary")
-    twice = docs.sparkSession.sparkContext.broadcast([(r.block, bytes(r.bits)) for r in merged.collect()])
+    twice = spark.sparkContext.broadcast([(r.block, bytes(r.bits)) for r in merged.collect()])
 
     suspects = scratch.save(texts.mapInArrow(_suspects(twice, min_chars, filter_bits), "key binary, doc_id long"), "suspects")
-    shared = (suspects.distinct().groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
-              .filter(F.col("n") >= min_docs))
-    lost = (suspects.join(shared, "key").filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-            .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias("_drop")))
-    lost = scratch.save(lost, "lost")
+    # As another document always has a larger id, the one without an id keeps no shared line.
+    shared = scratch.save(suspects.distinct().groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
+                          .filter((F.col("n") >= min_docs) & (F.col("n") > 1)), "shared")
+    sizes = {r.size: r.lines for r in shared.groupBy(F.length(F.bin("n")).alias("size")).agg(F.count("*").alias("lines")).collect()}
+    frequent = _frequent_enough(sizes, common_lines)
+    found = shared.filter(F.col("n") >= frequent).select("key", "keeper").toArrow()
+    digests = np.array(found["key"].to_pylist(), "S16")  # all have 16 bytes, so padding cannot make two of them equal
+    order = digests.argsort()
+    common = spark.sparkContext.broadcast((digests[order], found["keeper"].to_numpy()[order]))
+
+    owner = F.col("doc_id").cast("long")
     columns = [F.col("text").cast("binary").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns
                if c not in ("n_lines", "n_dropped")]
-    # Only documents that may lose a line travel to the list of their lines. The others need no Python beyond that test.
-    owner = F.col("doc_id").cast("long")
-    marked = docs.select(*columns, may_be_in(lost, "_doc")(owner).alias("_may_lose"))
-    joined = marked.filter("_may_lose").join(lost, owner.eqNullSafe(F.col("_doc")), "left").drop("_doc", "_may_lose")
-    text = F.col("text").cast("string")
-    breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
-    whole = (marked.filter("NOT _may_lose").drop("_may_lose").withColumn("n_lines", F.coalesce(breaks, F.lit(0)).cast("long") + 1)
-             .withColumn("n_dropped", F.lit(0).cast("long")))
-    names = [c for c in joined.columns if c not in ("text", "_drop")]
-    schema = ", ".join([f"`{c}` {joined.schema[c].dataType.simpleString()}" for c in names]
+    marked = docs.select(*columns, owner.alias("_owner"))
+    none = F.lit(None).cast("array<binary>").alias("_drop")
+    if frequent:
+        lost = (suspects.join(shared.filter(F.col("n") < frequent), "key").filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+                .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias("_drop")))
+        lost = scratch.save(lost, "lost")
+        marked = marked.withColumn("_may_lose", may_be_in(lost, "_doc")(F.col("_owner")))
+        joined = marked.filter("_may_lose").join(lost, F.col("_owner").eqNullSafe(F.col("_doc")), "left").drop("_doc", "_may_lose")
+        marked = joined.unionByName(marked.filter("NOT _may_lose").drop("_may_lose").select("*", none))
+    else:
+        marked = marked.select("*", none)
+    names = [c for c in marked.columns if c not in ("text", "_owner", "_drop")]
+    schema = ", ".join([f"`{c}` {marked.schema[c].dataType.simpleString()}" for c in names]
                        + ["text binary", "n_lines long", "n_dropped long"])
-    done = joined.mapInArrow(_rewrite(min_chars), schema).unionByName(whole)
-    order = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return done.select(*[F.col("text").cast("string").alias("text") if c == "text" else F.col(f"`{c}`") for c in order],
+    done = marked.mapInArrow(_rewrite(common, min_chars), schema)
+    own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return done.select(*[F.col("text").cast("string").alias("text") if c == "text" else F.col(f"`{c}`") for c in own],
                        "n_lines", "n_dropped")
 
 

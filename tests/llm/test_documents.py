@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -59,9 +60,9 @@ def test_near_duplicates_equal_all_pairs(docs):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), group[r.doc_id], group[r.doc_id] == r.doc_id)
 
 
-@pytest.mark.parametrize("filter_bits", [20, 28])
-def test_shared_lines_stay_in_the_last_document(docs, filter_bits):
-    found = line_dedup.drop_shared_lines(docs, filter_bits=filter_bits)
+@pytest.mark.parametrize("filter_bits, common_lines", [(20, 0), (28, 1 << 19)])
+def test_shared_lines_stay_in_the_last_document(docs, filter_bits, common_lines):
+    found = line_dedup.drop_shared_lines(docs, filter_bits=filter_bits, common_lines=common_lines)
     assert found.columns == [*docs.columns, "n_lines", "n_dropped"]
     rows = found.collect()
     holders = [r.doc_id for r in docs.collect() if COMMON.lower() in (r.text or "").lower()]
@@ -72,6 +73,26 @@ def test_shared_lines_stay_in_the_last_document(docs, filter_bits):
     assert next(r.n_dropped for r in rows if r.text == "own") == 1
 
 
+@pytest.mark.parametrize("common_lines", [0, 4, 1 << 19])
+def test_shared_lines_match_a_plain_count(spark, common_lines):
+    rng = random.Random(5)
+    lines = [f"Shared line of the footer, number {i}" for i in range(12)]
+    rows = [(d if d % 17 else None, "\n".join(rng.choice([" ", ""]) + rng.choice([str.upper, str])(x)
+                                              for x in rng.choices(lines, [40, 20, 9, 5, 3, 2, 1, 1, 1, 1, 1, 1], k=rng.randrange(4))
+                                              + [f"only document {d} has this line"])) for d in range(80)] + [(5, lines[3]), (90, None), (91, "")]
+    holders = {}
+    for doc, text in rows:
+        for line in (text or "").split("\n"):
+            holders.setdefault(line.strip().lower(), set()).add(-1 if doc is None else doc)
+    expected = []
+    for doc, text in rows:
+        parts = (text or "").split("\n")
+        kept = [x for x in parts if len(x.strip()) < 20 or len(owners := holders[x.strip().lower()]) < 3 or max(owners) == doc]
+        expected.append((doc, text if text is None else "\n".join(kept), len(parts), len(parts) - len(kept)))
+    found = line_dedup.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), common_lines=common_lines)
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, expected))
+
+
 def test_mix_comes_near_its_targets(spark, docs):
     copies = mixing.mixture_report(docs).toPandas()
     assert len(copies) == docs.count() and (copies.taken <= 3 * copies["size"]).all()
