@@ -2,13 +2,17 @@
 
 Exact ranks need "how many rows lie below this value". A single window over
 all rows would run in one task, so values are first reduced to distinct values
-with counts (map-side combined), then cut into range buckets at approximate
-quantiles. Bucket totals are tiny and get a prefix sum; within a bucket a
-window runs per bucket, in parallel. The result is exact whatever the buckets.
+with counts (map-side combined), then range-partitioned into buckets whose number
+grows with the values. Bucket totals are tiny and get a prefix sum; within a bucket
+a window runs per bucket, in parallel. The result is exact whatever the buckets.
+
+Checkpoints stay until Spark's cleaner removes them, which it does only with
+`spark.cleaner.referenceTracking.cleanCheckpoints`.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,7 +20,8 @@ from pyspark.sql import functions as F
 
 from plateline.session import checkpoint_root
 
-DEFAULT_BUCKETS = 64
+#: Distinct values that one task ranks.
+BUCKET_VALUES = 1 << 19
 
 
 def distinct_counts(df: DataFrame, value: str, weights: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +45,7 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 
 def running_totals(df: DataFrame, value: str, weights: Sequence[str],
-                   group: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+                   group: Sequence[str] = (), bucket_values: int = BUCKET_VALUES,
                    reduced: bool = False) -> DataFrame:
     """Per distinct (group, value): the summed weights, and the sums over strictly smaller values.
 
@@ -56,14 +61,8 @@ def running_totals(df: DataFrame, value: str, weights: Sequence[str],
         sums = [F.sum(w).alias(w) for w in weights]
         base = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(*sums).persist()
 
-    # Approximate bucket edges per group: a bounded sketch, one small row per group.
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = base.groupBy(*group).agg(F.percentile_approx(value, probs, 10 * buckets).alias("_edges"))
-    bucketed = (base.join(F.broadcast(edges), group, "left") if group
-                else base.crossJoin(F.broadcast(edges)))
-    bucketed = bucketed.withColumn(
-        "_bucket", F.size(F.filter("_edges", lambda e: e < F.col(value)))).drop("_edges")
-    bucketed = bucketed.checkpoint(eager=True)
+    buckets = max(1, math.ceil(base.count() / bucket_values))
+    bucketed = base.repartitionByRange(buckets, *group, value).withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
     base.unpersist()
 
     totals = bucketed.groupBy(*group, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])

@@ -25,6 +25,11 @@ def current_aliases(events: DataFrame) -> DataFrame:
             .where(F.col("version").isNotNull()))
 
 
+def registration_times(events: DataFrame) -> DataFrame:
+    """When an alias first pointed at each version of one model: version, registered_at."""
+    return events.where("version IS NOT NULL").groupBy("version").agg(F.min("set_at").alias("registered_at"))
+
+
 def alias_history(events: DataFrame) -> DataFrame:
     """Validity interval of every event: from its set_at until the pair's next event."""
     w = Window.partitionBy("model_name", "alias").orderBy("set_at", "event_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plateline import config
 from plateline.config import BoostParams, SearchSpace
-from plateline.operators import explain, metrics, split, tuning
+from plateline.operators import explain, metrics, registry, split, tuning
 from plateline.operators import model as mdl
 from plateline.operators.attributions import importance
 from plateline.operators.calibration import fit_calibrator
@@ -27,6 +27,7 @@ from plateline.operators.stats import exact_medians
 from plateline.operators.store import ModelStore
 from plateline.plans.pitch_reports import SILVER_CTE, silver
 from plateline.session import new_workspace
+from plateline.sources.tables import read_table
 
 KEY = list(config.KEY)
 FEATURES = list(config.FEATURES)
@@ -48,7 +49,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sizes and the positive-class weight of the training split."""
-    return split.class_weight_summary(split_taken(spark, data_dir), LABEL)
+    return split.class_weight_summary(modelling_set(silver(spark, data_dir)), LABEL)
 
 
 CLASS_WEIGHT_SQL = f"""WITH {SILVER_CTE},
@@ -264,6 +265,19 @@ def season_start(day: Column) -> Column:
     return F.make_date(F.year(day), F.when(F.month(day) < 7, 1).otherwise(7), F.lit(1))
 
 
+def _fitted_and_tested(train: DataFrame, test: DataFrame, params: BoostParams) -> tuple[int, dict]:
+    """How many rows `train` has, and the metrics on `test` of a model fitted to them; none if only one label occurs."""
+    labels = train.groupBy(LABEL).count().collect()
+    found = {}
+    if len(labels) == 2:
+        training = mdl.prepare_training(train, FEATURES, LABEL, medians_of(train))
+        try:
+            found = evaluate(mdl.fit(training, params), test)
+        finally:
+            training.frame.unpersist()
+    return sum(r["count"] for r in labels), found
+
+
 def season_backtest(spark: SparkSession, data_dir: str, params: BoostParams | None = None) -> DataFrame:
     """For each season but the first, a model fitted on all earlier ones and its metrics on the season.
 
@@ -277,15 +291,8 @@ def season_backtest(spark: SparkSession, data_dir: str, params: BoostParams | No
 
     def scored_season(start: dt.date) -> tuple:
         train, test = taken.where(F.col("season") < start), taken.where(F.col("season") == start)
-        labels = train.groupBy(LABEL).count().collect()
-        found = {}
-        if len(labels) == 2:
-            training = mdl.prepare_training(train, FEATURES, LABEL, medians_of(train))
-            try:
-                found = evaluate(mdl.fit(training, params or BoostParams()), test)
-            finally:
-                training.frame.unpersist()
-        return (start, sum(r["count"] for r in labels), test.count(), *[found.get(m) for m in METRICS])
+        train_rows, found = _fitted_and_tested(train, test, params or BoostParams())
+        return (start, train_rows, test.count(), *[found.get(m) for m in METRICS])
 
     with ThreadPoolExecutor(4) as pool:
         rows = list(pool.map(scored_season, seasons[1:]))
@@ -371,27 +378,29 @@ def save_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_name", "version", "alias", "model_path", "signature", "input_example", "created_by", "metrics")
 
 
-def challenger_vs_prod(spark: SparkSession, data_dir: str,
-                       prod_params: BoostParams | None = None,
-                       challenger_params: BoostParams | None = None) -> DataFrame:
-    """Register a prod and a challenger version, then compare both on the same held-out pitches."""
-    ws = new_workspace(spark, "compare")
-    store = ModelStore(spark, f"{ws}/registry")
-    name = config.DEFAULT_MODEL_NAME
-    prep = prepare(spark, data_dir)
-    try:
-        for alias, params in ((config.PROD_ALIAS, prod_params or BoostParams(n_estimators=100, max_depth=4)),
-                              (config.CHALLENGER_ALIAS, challenger_params or BoostParams())):
-            model, m = fit_and_score(prep, params)
-            store.set_alias(name, alias, store.save_version(name, model, prep.test, FEATURES, m))
-        rows = []
-        for alias in (config.PROD_ALIAS, config.CHALLENGER_ALIAS):
-            version = store.resolve(name, alias)
-            m = evaluate(store.load(name, version), prep.test)
-            rows.append((name, alias, version, prep.test.count(), m["test_auc"], m["test_logloss"],
-                         m["test_brier"], m["test_accuracy"]))
-    finally:
-        prep.release()
-    return spark.createDataFrame(rows, "model_name string, alias string, version int, test_rows long, "
-                                       "test_auc double, test_logloss double, test_brier double, "
-                                       "test_accuracy double")
+def challenger_vs_prod(spark: SparkSession, data_dir: str, model_name: str = config.DEFAULT_MODEL_NAME,
+                       params: BoostParams | None = None) -> DataFrame:
+    """The versions that prod and challenger point at now, compared on the same held-out taken pitches.
+
+    The registry's history says when each version was registered. Its model is fitted again to the training
+    pitches of the days before, so the comparison shows what the challenger's newer pitches are worth. An
+    alias that was removed has no row; a version without earlier pitches of both labels has null metrics.
+    """
+    events = read_table(spark, data_dir, "model_alias_events").where(F.col("model_name") == model_name)
+    current = registry.current_aliases(events).where(F.col("alias").isin(config.PROD_ALIAS, config.CHALLENGER_ALIAS))
+    versions = current.select("alias", "version").join(registry.registration_times(events), "version").orderBy("alias").collect()
+
+    path = f"{new_workspace(spark, 'compare')}/taken"
+    split_taken(spark, data_dir).write.parquet(path)
+    taken = spark.read.parquet(path)
+    test = taken.where("in_test")
+    test_rows = test.count()
+    scores = {}
+    for v in versions:
+        if v.version not in scores:
+            known = taken.where(~F.col("in_test") & (F.col("game_date") < F.lit(v.registered_at).cast("date")))
+            scores[v.version] = _fitted_and_tested(known, test, params or BoostParams())
+    rows = [(model_name, v.alias, v.version, v.registered_at, scores[v.version][0], test_rows,
+             *[scores[v.version][1].get(m) for m in METRICS]) for v in versions]
+    return spark.createDataFrame(rows, "model_name string, alias string, version int, registered_at timestamp, train_rows long, "
+                                       "test_rows long, " + ", ".join(f"{m} double" for m in METRICS))

@@ -15,6 +15,7 @@ from plateline.operators import explain, split
 from plateline.operators import model as mdl
 from plateline.operators.attributions import EnsembleExplainer, _tree_paths
 from plateline.operators.metrics import roc_auc
+from plateline.operators.ranks import running_totals
 
 
 def test_quotas_follow_largest_remainder():
@@ -51,6 +52,19 @@ def test_split_is_exact_and_independent_of_layout(spark):
     assert got == quotas
 
 
+@pytest.mark.parametrize("bucket_values", [3, 1000])
+def test_running_totals_equal_plain_counts(spark, bucket_values):
+    rows = [("a" if i % 3 else "b", float(i * 7 % 23), i % 4) for i in range(200)] + [("b", None, 5), ("c", float("nan"), 2), ("c", -0.5, 1)]
+    found = running_totals(spark.createDataFrame(rows, "g string, v double, w long"), "v", ["w"], ["g"], bucket_values).collect()
+    # NaN is the largest value
+    place = {(g, repr(v)): math.inf if v != v else v for g, v, _ in rows if v is not None}
+    assert {(r.g, repr(r.v)) for r in found} == set(place) and len(found) == len(place)
+    for r in found:
+        mine = [(place[g, repr(v)], w) for g, v, w in rows if g == r.g and v is not None]
+        at = place[r.g, repr(r.v)]
+        assert (r.w, r.below_w) == (sum(w for v, w in mine if v == at), sum(w for v, w in mine if v < at))
+
+
 def test_auc_equals_pair_counting(spark):
     y = [0, 0, 1, 0, 1, 1, 0, 1]
     p = [.1, .2, .2, .4, .5, .7, .8, .9]

@@ -13,6 +13,7 @@ from plateline.config import BoostParams, SearchSpace
 from plateline.operators.store import ModelStore
 from plateline.plans import model_jobs
 from plateline.plans.pitch_reports import modelling_set, silver
+from plateline.plans.registry_reports import current_model_aliases
 
 FEW = SearchSpace(n_estimators=(3, 6), max_depth=(2, 3))
 
@@ -69,3 +70,14 @@ def test_beeswarm_adds_up_and_shows_the_pitchs_own_values(spark, odd_dir):
         assert len(mine) == 19 and abs(mine[0].base_value + sum(r.attribution for r in mine) - math.log(p / (1 - p))) < 1e-6
     order = sorted(sizes, key=lambda f: (-round(sum(sizes[f]) / len(sizes[f]), 6), f[0]))
     assert [rank for _, rank in order] == list(range(1, 20))
+
+
+def test_challenger_and_prod_learn_from_pitches_before_their_registration(spark, sf_dir):
+    rows = {r.alias: r for r in model_jobs.challenger_vs_prod(spark, sf_dir, params=BoostParams(n_estimators=4, max_depth=2)).collect()}
+    aliases = {r.alias: r.version for r in current_model_aliases(spark, sf_dir).where(F.col("model_name") == config.DEFAULT_MODEL_NAME).collect()}
+    assert {a: r.version for a, r in rows.items()} == {a: aliases[a] for a in ("challenger", "prod")}
+    taken = model_jobs.stratified_split(spark, sf_dir)
+    for r in rows.values():
+        assert r.train_rows == taken.where(~F.col("in_test") & (F.col("game_date") < F.lit(r.registered_at).cast("date"))).count() > 0
+        assert r.test_rows == taken.where("in_test").count() and r.test_auc > 0.8
+    assert rows["challenger"].registered_at > rows["prod"].registered_at and rows["challenger"].train_rows >= rows["prod"].train_rows
