@@ -67,3 +67,13 @@ def test_fits_do_not_depend_on_the_order_of_rows(spark):
         return {r.i: r.strike_probability for r in mdl.predict_probability(mdl.fit(ti, params, 42), df).collect()}
 
     assert probabilities(df) == probabilities(df.repartition(5).orderBy(F.rand(3)))
+
+
+def test_equally_good_splits_take_the_first_column():
+    # The second column is the first one mirrored, so its bins are summed in the other order.
+    rng = np.random.default_rng(7)
+    one = rng.integers(0, 40, 3000).astype(float)
+    label = (one + rng.normal(0, 12, 3000) > 20).astype(float)
+    params = BoostParams(n_estimators=20, max_depth=4, colsample_bytree=1.0)
+    nodes = boosting.grow(np.stack([one, -one], 1), label, rng.uniform(0.5, 2, 3000), params, 42, 64)
+    assert len(nodes) > 200 and set(nodes.feature) == {-1, 0}
