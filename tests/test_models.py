@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plateline.config import BoostParams
-from plateline.operators import explain, split
+from plateline.operators import attributions, boosting, explain, split
 from plateline.operators import model as mdl
 from plateline.operators.attributions import EnsembleExplainer, _tree_paths
 from plateline.operators.metrics import roc_auc
@@ -128,6 +128,31 @@ def test_tree_shapley_matches_brute_force():
     assert np.allclose(phi[:, 2], 0.0)
 
 
+def test_leaves_are_worked_out_once_for_any_number_of_rows(monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 6))
+    grown = boosting.grow(x, (x.sum(1) > 0).astype(float), np.ones(3000), BoostParams(n_estimators=1, max_depth=6), 42, 64)
+    tree = _tree_paths(pd.DataFrame({
+        "id": grown.id, "prediction": grown.value, "impurityStats": [[c] for c in grown["cover"]], "leftChild": grown.left, "rightChild": grown.right,
+        "split": [{"featureIndex": f, "leftCategoriesOrThreshold": [t]} for f, t in zip(grown.feature, grown.threshold)]}), 1.0)
+    work, once = [], attributions.leaf_contributions
+
+    def counted(z, values, missed):
+        work.append(z.size * len(missed))
+        return once(z, values, missed)
+
+    monkeypatch.setattr(attributions, "leaf_contributions", counted)
+    ex = EnsembleExplainer([tree], 6, range(6))
+    found, sizes = {}, {}
+    for n in (5, 300, 3000):
+        work.clear()
+        found[n], sizes[n] = ex.explain(x[:n]), sum(work)
+    assert sizes[300] == sizes[3000] > sizes[5]
+    # Fewer rows than patterns are worked out themselves.
+    assert np.allclose(found[5], found[3000][:5], atol=1e-12)
+    assert np.allclose(found[3000].sum(1) + ex.base_value, ex.predict_margin(x), atol=1e-9)
+
+
 def test_model_attributions_add_up_to_log_odds(spark, scratch_dir):
     df = _pitches(spark, 600)
     df = df.withColumn("height", F.when(F.col("pitch") % 50 == 0, F.lit(float("nan"))).otherwise(F.col("height")))
