@@ -153,6 +153,12 @@ def test_leaves_are_worked_out_once_for_any_number_of_rows(monkeypatch):
     assert np.allclose(found[3000].sum(1) + ex.base_value, ex.predict_margin(x), atol=1e-9)
 
 
+def test_a_tree_without_splits_attributes_nothing():
+    leaf = _tree_paths(pd.DataFrame([{"id": 0, "prediction": 0.7, "impurityStats": [4.0], "leftChild": -1, "rightChild": -1, "split": None}]), 2.0)
+    ex = EnsembleExplainer([leaf], 2, [0, 1])
+    assert ex.base_value == 1.4 and (ex.explain(np.ones((3, 2))) == 0).all() and (ex.predict_margin(np.ones((3, 2))) == 1.4).all()
+
+
 def test_model_attributions_add_up_to_log_odds(spark, scratch_dir):
     df = _pitches(spark, 600)
     df = df.withColumn("height", F.when(F.col("pitch") % 50 == 0, F.lit(float("nan"))).otherwise(F.col("height")))
