@@ -212,3 +212,13 @@ def test_search_is_seeded_and_in_range():
             lo, hi = getattr(space, name)
             assert lo <= v <= hi
     assert tuning.best(a).metrics["test_auc"] >= max(t.metrics["test_auc"] for t in a[:10])
+
+
+def test_attributions_keep_keys_as_they_are(spark, scratch_dir):
+    df = _pitches(spark, 200)
+    ti = mdl.prepare_training(df, ["side", "height"], "y", {"side": 0.0, "height": 2.5})
+    model = mdl.fit(ti, BoostParams(n_estimators=2, max_depth=2), 42)
+    # Neighbouring numbers beyond 2^53, and a null among them.
+    keyed = df.limit(3).coalesce(1).withColumn("k", F.nullif(F.monotonically_increasing_id(), F.lit(1)) + F.lit(2 ** 60 + 1))
+    shap = explain.tree_shap(model, keyed, ["k"], ["side", "height"], f"{scratch_dir}/trees")
+    assert {r.k for r in shap.collect()} == {2 ** 60 + 1, 2 ** 60 + 3, None}

@@ -81,3 +81,10 @@ def test_challenger_and_prod_learn_from_pitches_before_their_registration(spark,
         assert r.train_rows == taken.where(~F.col("in_test") & (F.col("game_date") < F.lit(r.registered_at).cast("date"))).count() > 0
         assert r.test_rows == taken.where("in_test").count() and r.test_auc > 0.8
     assert rows["challenger"].registered_at > rows["prod"].registered_at and rows["challenger"].train_rows >= rows["prod"].train_rows
+
+
+def test_few_rows_are_kept_in_few_partitions(spark, small_dir):
+    prep = model_jobs.prepare(spark, small_dir)
+    assert prep.n_rows == prep.train.count() + prep.test.count()
+    assert prep.train.rdd.getNumPartitions() == prep.test.rdd.getNumPartitions() == 1
+    prep.release()
