@@ -222,3 +222,12 @@ def test_attributions_keep_keys_as_they_are(spark, scratch_dir):
     keyed = df.limit(3).coalesce(1).withColumn("k", F.nullif(F.monotonically_increasing_id(), F.lit(1)) + F.lit(2 ** 60 + 1))
     shap = explain.tree_shap(model, keyed, ["k"], ["side", "height"], f"{scratch_dir}/trees")
     assert {r.k for r in shap.collect()} == {2 ** 60 + 1, 2 ** 60 + 3, None}
+
+
+@pytest.mark.parametrize("copies", [1, 40])
+def test_training_sample_is_the_first_rows_by_their_hash(spark, copies):
+    df = _pitches(spark, 4000 // copies).select("side", "height", "y").crossJoin(spark.range(copies).select()).persist()
+    ti = mdl.prepare_training(df, ["side", "height"], "y", {}, rows=130)
+    order = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    first = df.orderBy(order).limit(130).select("side", "height").collect()
+    assert sorted(map(tuple, ti.frame.select("side", "height").collect())) == sorted(map(tuple, first))
