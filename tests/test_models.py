@@ -231,3 +231,13 @@ def test_training_sample_is_the_first_rows_by_their_hash(spark, copies):
     order = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
     first = df.orderBy(order).limit(130).select("side", "height").collect()
     assert sorted(map(tuple, ti.frame.select("side", "height").collect())) == sorted(map(tuple, first))
+
+
+def test_trees_are_wrapped_only_when_asked_for(spark, monkeypatch):
+    df = _pitches(spark, 200)
+    ti = mdl.prepare_training(df, ["side", "height"], "y", {"side": 0.0, "height": 2.5})
+    wrapped, create = [], mdl.GBTClassificationModel.trees.func
+    monkeypatch.setattr(mdl.GBTClassificationModel.trees, "func", lambda booster: wrapped.append(1) or create(booster))
+    model = mdl.fit(ti, BoostParams(n_estimators=3, max_depth=2), 42)
+    assert mdl.predict_probability(model, df).count() == 200 and mdl.booster(model).getFeaturesCol() == mdl.FEATURE_VECTOR
+    assert not wrapped and len(mdl.booster(model).trees) == 3 and wrapped
