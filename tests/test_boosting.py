@@ -77,3 +77,21 @@ def test_equally_good_splits_take_the_first_column():
     params = BoostParams(n_estimators=20, max_depth=4, colsample_bytree=1.0)
     nodes = boosting.grow(np.stack([one, -one], 1), label, rng.uniform(0.5, 2, 3000), params, 42, 64)
     assert len(nodes) > 200 and set(nodes.feature) == {-1, 0}
+
+
+def test_nodes_hold_the_sums_of_the_rows_that_reach_them():
+    x, label, weight = _rows(3000)
+    flag = np.arange(len(x)) % 7 == 0
+    x, label = np.column_stack([x, flag, np.zeros(len(x))]), np.where(flag, 1.0, label)
+    params = BoostParams(n_estimators=1, max_depth=5, subsample=1.0, colsample_bytree=1.0, gamma=0.0)
+    nodes = boosting.grow(x, label, weight, params, 42, 64).set_index("id")
+    reached = {0: np.ones(len(x), bool)}
+    for i, node in nodes.iterrows():
+        rows = reached[i]
+        assert node.n == rows.sum() and node.cover == pytest.approx(weight[rows].sum() / 4)
+        gradient = (weight * (0.5 - label))[rows].sum()
+        assert node.value == pytest.approx(-params.learning_rate * gradient / (node.cover + params.reg_lambda), abs=1e-9)
+        if node.left >= 0:
+            goes_left = x[:, int(node.feature)] <= node.threshold
+            reached |= {node.left: rows & goes_left, node.right: rows & ~goes_left}
+    assert set(reached) == set(nodes.index) and {1, 3} <= set(nodes.feature)

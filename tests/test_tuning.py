@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Event
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -29,6 +31,18 @@ def test_later_trials_approach_the_best_setting():
     assert min(gains) > 1.2 and np.mean(gains) > 2
 
 
+def test_uniform_trials_start_while_an_earlier_fit_runs():
+    begun = Event()
+
+    def evaluate(t: tuning.Trial) -> dict:
+        if t.number == tuning.RANDOM_TRIALS - 1:
+            begun.set()
+        return {"test_auc": 0.5, "in_time": t.number > 0 or begun.wait(20)}
+
+    trials = tuning.search(evaluate, tuning.RANDOM_TRIALS, 42, SPACE, concurrency=2)
+    assert all(t.metrics["in_time"] for t in trials)
+
+
 def test_density_covers_the_whole_range():
     density = tuning.Parzen([0.0, 0.1, 0.1, 1.0])
     x = np.linspace(0, 1, 20001)
