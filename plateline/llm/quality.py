@@ -42,24 +42,25 @@ def features(texts: list[bytes | None]) -> np.ndarray:
     return np.vstack(rows) if rows else np.zeros((0, (1 << WORD_BITS) + len(_CLASSES) + 5), np.float32)
 
 
-def _margin(x: np.ndarray, model: dict) -> tuple[np.ndarray, np.ndarray]:
-    sums = x @ model["pairs"]
-    return model["bias"] + x @ model["weights"] + 0.5 * (sums ** 2 - (x ** 2) @ (model["pairs"] ** 2)).sum(1), sums
+def _margin(x: np.ndarray, model: dict, squares: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    sums, squares = x @ model["pairs"], x ** 2 if squares is None else squares
+    return model["bias"] + x @ model["weights"] + 0.5 * (sums ** 2 - squares @ (model["pairs"] ** 2)).sum(1), sums
 
 
 def fit(x: np.ndarray, label: np.ndarray, steps: int = 150, rate: float = 0.02, penalty: float = 0.1) -> dict:
-    """Weights that minimise the logistic loss, by Adam over all rows in every step."""
+    """Weights that minimise the logistic loss, by Adam over all rows in every step. `x` is scaled in place, to save memory."""
     rng = np.random.default_rng(0)
     centre, scale = (x.mean(0), x.std(0) + 1e-3) if len(x) else (np.zeros(x.shape[1]), np.ones(x.shape[1]))
-    x = ((x - centre) / scale).clip(-8, 8).astype(np.float32)
-    squares, n = x ** 2, max(len(x), 1)
+    x -= centre
+    x /= scale
+    squares, n = x.clip(-8, 8, out=x) ** 2, max(len(x), 1)
     prior = (label.sum() + 1) / (len(label) + 2)
     model = {"bias": np.float32(np.log(prior / (1 - prior))), "weights": np.zeros(x.shape[1], np.float32),
              "pairs": (rng.normal(0, 0.01, (x.shape[1], RANK)) * bool(len(x))).astype(np.float32)}
     means = {k: 0.0 for k in model}
     spreads = {k: 0.0 for k in model}
     for step in range(1, steps + 1) if len(x) else ():
-        margin, sums = _margin(x, model)
+        margin, sums = _margin(x, model, squares)
         error = ((1 / (1 + np.exp(-margin)) - label) / n).astype(np.float32)
         slopes = {"bias": error.sum(), "weights": x.T @ error + penalty * model["weights"],
                   "pairs": x.T @ (error[:, None] * sums) - (squares.T @ error)[:, None] * model["pairs"] + penalty * model["pairs"]}
@@ -95,8 +96,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     def learn(frames):
         import pandas as pd
         data = pd.concat(list(frames)).sort_values(["doc_id", "x"])
-        x = np.frombuffer(b"".join(data["x"]), np.float32).reshape(len(data), -1)
-        yield pd.DataFrame({"model": [pickle.dumps(fit(x, data["label"].to_numpy(np.float32)))]})
+        label, x = data["label"].to_numpy(np.float32), np.frombuffer(bytearray().join(data.pop("x")), np.float32).reshape(len(data), -1)
+        yield pd.DataFrame({"model": [pickle.dumps(fit(x, label))]})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     sample = (texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("_label").cast("int"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -175,6 +176,17 @@ def test_quality_on_held_out_labels(spark, sf_dir):
     assert (found.predicted == found.quality).mean() > 0.85
 
 
+def test_fitting_quality_needs_little_memory_beside_the_features():
+    rng = np.random.default_rng(3)
+    x, label = rng.random((2000, 1000), np.float32), (rng.random(2000) < 0.5).astype(np.float32)
+    tracemalloc.start()
+    try:
+        quality.fit(x, label, steps=2)
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * x.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_without_labels_is_undecided(docs):
     none = docs.select("doc_id", F.lit(1).alias("quality")).limit(0)
     assert {round(r.score, 6) for r in quality.quality_report(docs, none).collect()} == {0.5}
