@@ -13,6 +13,7 @@ from plateline import config
 from plateline.config import FlowConfig
 from plateline.operators.scorers import FixedScorer
 from plateline.functions.cells import bind_cells, with_full_year
+from plateline.sources.landing import cast_map_by_position, read_landing_stream
 from plateline.sources.tables import read_growing_table, widen_table
 from plateline.streaming import flow, repair, stages
 
@@ -191,3 +192,26 @@ def test_scheduled_runs_need_a_prod_model_and_score_only_changes(spark):
     assert [(r.run, r.new_files, r.bronze_rows, r.silver_rows, r.scored_rows, r.gold_rows, r.taken_pitches) for r in log] == [
         (1, 1, 3, 2, 2, 2, 2), (2, 1, 5, 3, 2, 3, 2), (3, 0, 5, 3, 0, 3, 2)]
     assert {r.model_version for r in log} == {"7"} and log[1].accuracy == 1.0 and log[1][4:] != log[2][4:] and log[1][7:] == log[2][7:]
+
+
+def test_a_batch_of_many_files_looks_them_up_in_few_tasks(spark, tmp_path):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for k in range(most + 40):
+        (tmp_path / f"{k}.csv").write_text("PitchNo\n1\n")
+    runs = []
+    files = read_landing_stream(spark, str(tmp_path), "*.csv")
+    stages._drain(spark, files.writeStream.foreachBatch(
+        lambda batch, _: runs.append((batch.count(), [str(query.runId) for query in spark.streams.active]))), str(tmp_path / "_checkpoint"))
+    (count, (run,)), = runs
+    assert count == most + 40
+    tracker = spark.sparkContext.statusTracker()
+    tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup(run) for stage in tracker.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) <= most
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+
+
+def test_records_of_several_header_versions_are_cast_by_name(spark):
+    rows = [(1, {"PitchNo": "7", "Date": "2/3/2024"}), (2, {"Date": "2/4/2024", "Extra": "x", "PitchNo": ""}), (3, {"Extra": "9"}), (4, None)]
+    records = spark.createDataFrame(rows, "line_no int, data map<string,string>")
+    typed = cast_map_by_position(records, ["line_no"]).select("line_no", "pitch_no", F.col("game_date").cast("string")).collect()
+    assert sorted(map(tuple, typed)) == [(1, 7, "2024-02-03"), (2, None, "2024-02-04"), (3, None, None), (4, None, None)]
